@@ -24,11 +24,13 @@ KINEMATIC_FIELDS = EVENT_FIELDS[3:]
 
 # ASCII white space removed around a token before it is read as a number.
 _SPACE_CHARS = " \t\r\n\x0b\x0c"
-# A decimal number with optional sign, fraction and exponent.
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NAN = r"^[+-]?nan$"
-_POS_INF = r"^[+]?inf(inity)?$"
-_NEG_INF = r"^-inf(inity)?$"
+# Characters of a plain decimal number (sign, digits, point, exponent).  A token
+# made only of these is a number exactly when a double cast accepts it.
+_NUMBER_CHARS = "0123456789+-.eE"
+# Spelled-out special values, compared in lower case.
+_NAN_WORDS = ["nan", "+nan", "-nan"]
+_POS_INF_WORDS = ["inf", "+inf", "infinity", "+infinity"]
+_NEG_INF_WORDS = ["-inf", "-infinity"]
 
 
 def tokens(line: Column | str) -> Column:
@@ -41,21 +43,34 @@ def token_count(line: Column | str) -> Column:
     return F.size(tokens(line)).cast("long")
 
 
-def to_number(token: Column) -> Column:
-    """Read one token as a double: decimal, exponent, nan and inf forms; else NULL."""
-    t = F.btrim(token, F.lit(_SPACE_CHARS))
+def trim_token(token: Column) -> Column:
+    """A token without surrounding ASCII white space (a trailing CR included)."""
+    return F.btrim(token, F.lit(_SPACE_CHARS))
+
+
+def number_from_trimmed(t: Column) -> Column:
+    """Read a trimmed token as a double: decimal, exponent, nan and inf forms; else NULL.
+
+    The character check keeps out forms that a Java double parser would also
+    accept (``1d``, hexadecimal), without a regular expression per token.
+    """
     low = F.lower(t)
     return (
-        F.when(t.rlike(_DECIMAL), t.cast("double"))
-        .when(low.rlike(_NAN), F.lit(float("nan")))
-        .when(low.rlike(_POS_INF), F.lit(float("inf")))
-        .when(low.rlike(_NEG_INF), F.lit(float("-inf")))
+        F.when(F.translate(t, _NUMBER_CHARS, "") == F.lit(""), t.try_cast("double"))
+        .when(low.isin(_NAN_WORDS), F.lit(float("nan")))
+        .when(low.isin(_POS_INF_WORDS), F.lit(float("inf")))
+        .when(low.isin(_NEG_INF_WORDS), F.lit(float("-inf")))
     )
 
 
-def field(toks: Column, name: str) -> Column:
-    """The named event field from an array of tokens, NULL when missing."""
-    return to_number(F.get(toks, EVENT_FIELDS.index(name) + 1)).alias(name)
+def to_number(token: Column) -> Column:
+    """Read one untrimmed token as a double; see ``number_from_trimmed``."""
+    return number_from_trimmed(trim_token(token))
+
+
+def token_at(toks: Column, name: str) -> Column:
+    """The trimmed token of the named event field, NULL when missing."""
+    return trim_token(F.get(toks, EVENT_FIELDS.index(name) + 1))
 
 
 def is_blank(line: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from impactlog.functions.geometry import centre_distance, is_overlap
-from impactlog.functions.parse import EVENT_FIELDS, field, is_valid_event, tokens
+from impactlog.functions.parse import EVENT_FIELDS, is_valid_event, number_from_trimmed, token_at, tokens
 
 PAIR = ["p1", "p2"]
 # Within a pair, events are ordered by time, ties in file order.
@@ -21,8 +21,12 @@ def parse_events(lines: DataFrame, fields: list[str] | None = None) -> DataFrame
     fields (Catalyst prunes unused ones anyway).
     """
     fields = fields or EVENT_FIELDS
-    t = lines.withColumn("_tok", tokens("line"))
-    return t.select(*[c for c in lines.columns], *[field(F.col("_tok"), f) for f in fields])
+    # Each step is its own projection so the split and every trimmed token are
+    # computed once per line (Catalyst keeps projections apart when merging
+    # them would repeat non-trivial expressions).
+    split = lines.withColumn("_tok", tokens("line"))
+    trimmed = split.select(*lines.columns, *[token_at(F.col("_tok"), f).alias(f"_t_{f}") for f in fields])
+    return trimmed.select(*lines.columns, *[number_from_trimmed(F.col(f"_t_{f}")).alias(f) for f in fields])
 
 
 def core_events(lines: DataFrame) -> DataFrame:

@@ -81,19 +81,21 @@ def ordered_neighbours(
         ],
     )
 
+    # Bucket edges come from the window output itself (each bucket's first and
+    # last row), so the input is not evaluated a third time.
     edge = F.struct(
         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
         *[F.col(c).alias(f"_c_{c}") for c in carry],
     )
     ws = Window.partitionBy(*keys).orderBy("_b")
     summary = (
-        bucketed.where("_split")
+        windowed.where(F.col("_split") & ((F.col("_rn") == 1) | F.col("_tail")))
         .groupBy(*keys, "_b")
         .agg(
-            F.count(F.lit(1)).alias("_cnt"),
+            F.max("_bsize").alias("_cnt"),
             F.min(edge).alias("_first"),
             F.max(edge).alias("_last"),
-            *[F.sum(c).alias(f"_s_{c}") for c in running],
+            *[F.max(F.when(F.col("_tail"), F.col(f"_rs_{c}"))).alias(f"_s_{c}") for c in running],
         )
         .select(
             *keys,

@@ -430,6 +430,35 @@ SELECT path, line_no, line,
 FROM ev WHERE NOT (p1 IS NOT NULL AND p2 IS NOT NULL AND coalesce(isfinite("time"), false))
 """
 
+STREAMING_PAIR_COUNTS = BASE + """
+SELECT p1, p2, count(*) AS n_events, min("time") AS first_time, max("time") AS last_time FROM valid GROUP BY p1, p2
+"""
+
+STREAMING_TIME_BINS = BASE + 'SELECT floor("time")::DOUBLE AS bin_start, count(*) AS n_events FROM valid GROUP BY 1'
+
+STREAMING_FIRST_SEEN = BASE + 'SELECT particle, min("time") AS first_time, count(*) AS n_hits FROM hits GROUP BY particle'
+
+STREAMING_QUARANTINE = BAD_LINE_QUARANTINE
+
+STREAMING_EVENT_INGEST = BASE + f"""
+SELECT path, line_no, file_id, {", ".join(f'"{f}"' for f in _FIELDS)} FROM ev
+"""
+
+INCREMENTAL_EVENT_LOAD = STREAMING_EVENT_INGEST
+
+INCREMENTAL_PAIR_GAPS = BASE + "SELECT p1, p2, event_index, delta_t FROM gaps"
+
+STREAMING_LANDING_MONITOR = """
+WITH pf AS (
+  SELECT file_id, count(DISTINCT line_no) AS n FROM log_lines WHERE line_no > 1 GROUP BY file_id
+), f AS (
+  SELECT lf.*, min(opened_at) OVER (PARTITION BY path) AS first_open FROM log_files lf
+)
+SELECT make_timestamp((epoch_us(landed_at) // 3600000000) * 3600000000) AS hour, count(*) AS n_files,
+       coalesce(sum(pf.n), 0)::BIGINT AS n_lines, count(*) FILTER (WHERE opened_at > first_open) AS n_redeliveries
+FROM f LEFT JOIN pf USING (file_id) WHERE landed_at IS NOT NULL GROUP BY 1
+"""
+
 # Statement per analysis name.
 BY_NAME = {
     name.lower(): sql

@@ -47,8 +47,13 @@ def current_deliveries(log_files: DataFrame) -> DataFrame:
 
 
 def dedupe_lines(log_lines: DataFrame) -> DataFrame:
-    """Collapse the loader's repeated rows: one row per (file_id, line_no)."""
-    return log_lines.dropDuplicates(["file_id", "line_no"])
+    """Collapse the loader's repeated rows: one row per (file_id, line_no).
+
+    Rows landed twice are exact copies, so a distinct over the three columns
+    is the same as keeping one row per position; unlike keeping "the first"
+    line per key it plans as a hash aggregate with a map-side partial step.
+    """
+    return log_lines.select("file_id", "line_no", "line").distinct()
 
 
 def current_lines(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
@@ -60,8 +65,10 @@ def current_lines(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
     may hold a tenth of all lines) adaptive execution splits.
     """
     cur = current_deliveries(log_files).select("path", "file_id")
-    return dedupe_lines(log_lines.join(cur, "file_id", "inner")).select(
-        "path", "file_id", "line_no", "line"
+    return (
+        dedupe_lines(log_lines.join(cur.select("file_id"), "file_id", "left_semi"))
+        .join(cur, "file_id")
+        .select("path", "file_id", "line_no", "line")
     )
 
 

@@ -1,0 +1,174 @@
+"""Structured Streaming jobs that keep tables current while log lines land.
+
+Lines are read as a file stream from the landing folder; the delivery manifest
+is a static lookup that names each path's current delivery, so lines of a
+superseded delivery never count, whatever order they arrive in.  The loader's
+repeated rows are dropped by a stateful de-duplication on (file_id, line_no).
+Aggregates run in complete mode, their state held in the checkpoint; each
+micro-batch writes the whole current result as a new version folder, so a
+restart from the checkpoint resumes without counting anything twice.  Row
+outputs (events, quarantine) use the exactly-once Parquet file sink.
+
+For large inputs use the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``): the de-duplication state
+holds one key per landed line.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from impactlog.functions.parse import EVENT_FIELDS, is_valid_event
+from impactlog.operators.events import parse_events, particle_hits
+from impactlog.operators.quality import bad_lines
+from impactlog.session import fresh_folder
+from impactlog.sources.deliveries import current_deliveries
+from impactlog.sources.tables import read_table
+
+
+def table_stream(spark: SparkSession, landing_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files ``<name>*.parquet`` of a landing folder as a stream, schema taken from the first file."""
+    schema = read_table(spark, landing_dir, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
+
+
+def current_event_stream(lines: DataFrame, log_files: DataFrame) -> DataFrame:
+    """Event lines (line 1 skipped) of current deliveries, repeats dropped, as a stream."""
+    cur = current_deliveries(log_files).select("file_id", "path")
+    return (
+        lines.where(F.col("line_no") > 1)
+        .dropDuplicates(["file_id", "line_no"])
+        .join(cur, "file_id")
+        .select("path", "file_id", "line_no", "line")
+    )
+
+
+def run_complete(result: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Runs a complete-mode aggregate over all available input and returns the latest result.
+
+    Each micro-batch writes its whole result to ``out/batch=<id>``; a replayed
+    batch finds its folder written and leaves it.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("ignore").parquet(f"{out}/batch={batch_id}")
+
+    q = (
+        result.writeStream.outputMode("complete")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    spark = result.sparkSession
+    versions = spark.read.parquet(out)
+    latest = versions.agg(F.max("batch").alias("batch"))
+    return versions.join(latest, "batch").drop("batch")
+
+
+def run_append(rows: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Appends a row stream to a Parquet table with the exactly-once file sink and reads it back."""
+    q = (
+        rows.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return rows.sparkSession.read.parquet(out)
+
+
+def _events(spark, data_dir, fields, max_files_per_trigger):
+    lines = table_stream(spark, data_dir, "log_lines", max_files_per_trigger)
+    return parse_events(current_event_stream(lines, read_table(spark, data_dir, "log_files")), fields)
+
+
+def _folders(spark, name, out, checkpoint):
+    base = fresh_folder(spark, name) if out is None or checkpoint is None else None
+    return out or f"{base}/table", checkpoint or f"{base}/checkpoint"
+
+
+def streaming_pair_counts(spark: SparkSession, data_dir: str, out: str | None = None,
+                          checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """(p1, p2, n_events, first_time, last_time) kept current as lines stream in."""
+    out, checkpoint = _folders(spark, "stream-pair-counts", out, checkpoint)
+    ev = _events(spark, data_dir, ["p1", "p2", "time"], max_files_per_trigger).where(is_valid_event())
+    agg = ev.groupBy("p1", "p2").agg(
+        F.count(F.lit(1)).alias("n_events"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
+    )
+    return run_complete(agg, out, checkpoint)
+
+
+def streaming_time_bins(spark: SparkSession, data_dir: str, width: float = 1.0, out: str | None = None,
+                        checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """(bin_start, n_events) in fixed left-closed bins of simulated time."""
+    out, checkpoint = _folders(spark, "stream-time-bins", out, checkpoint)
+    ev = _events(spark, data_dir, ["p1", "p2", "time"], max_files_per_trigger).where(is_valid_event())
+    start = (F.floor(F.col("time") / F.lit(width)) * F.lit(width)).cast("double")
+    agg = ev.groupBy(start.alias("bin_start")).agg(F.count(F.lit(1)).alias("n_events"))
+    return run_complete(agg, out, checkpoint)
+
+
+def streaming_first_seen(spark: SparkSession, data_dir: str, out: str | None = None,
+                         checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """(particle, first_time, n_hits) as the unique-particle curve grows."""
+    out, checkpoint = _folders(spark, "stream-first-seen", out, checkpoint)
+    ev = _events(spark, data_dir, ["p1", "p2", "time"], max_files_per_trigger).where(is_valid_event())
+    agg = particle_hits(ev).groupBy("particle").agg(
+        F.min("time").alias("first_time"), F.count(F.lit(1)).alias("n_hits")
+    )
+    return run_complete(agg, out, checkpoint)
+
+
+def streaming_quarantine(spark: SparkSession, data_dir: str, out: str | None = None,
+                         checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """(path, line_no, line, reason) of unusable event lines, appended as they stream in."""
+    out, checkpoint = _folders(spark, "stream-quarantine", out, checkpoint)
+    ev = _events(spark, data_dir, ["p1", "p2", "time"], max_files_per_trigger)
+    return run_append(bad_lines(ev), out, checkpoint)
+
+
+def streaming_event_ingest(spark: SparkSession, data_dir: str, out: str | None = None,
+                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """(path, line_no, file_id, 17 fields) of every event line of the newest deliveries."""
+    out, checkpoint = _folders(spark, "stream-events", out, checkpoint)
+    ev = _events(spark, data_dir, None, max_files_per_trigger).select("path", "line_no", "file_id", *EVENT_FIELDS)
+    return run_append(ev, out, checkpoint)
+
+
+def streaming_landing_monitor(spark: SparkSession, data_dir: str, out: str | None = None,
+                              checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """(hour, n_files, n_lines, n_redeliveries) per UTC hour of landing, every delivery counted.
+
+    The manifest streams in; line counts per delivery and each path's first
+    opening come from static lookups.  State is one row per hour, so rows
+    that land days late still update their hour.
+    """
+    out, checkpoint = _folders(spark, "stream-landing", out, checkpoint)
+    files = table_stream(spark, data_dir, "log_files", max_files_per_trigger)
+    lines = read_table(spark, data_dir, "log_lines")
+    per_file = lines.where(F.col("line_no") > 1).groupBy("file_id").agg(
+        F.countDistinct("line_no").alias("_lines")
+    )
+    first_open = read_table(spark, data_dir, "log_files").groupBy("path").agg(F.min("opened_at").alias("_first"))
+    hour_us = F.lit(3_600_000_000)
+    hour = F.timestamp_micros(F.floor(F.unix_micros("landed_at") / hour_us) * hour_us)
+    agg = (
+        files.where(F.col("landed_at").isNotNull())
+        .join(per_file, "file_id", "left")
+        .join(first_open, "path", "left")
+        .groupBy(hour.alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("n_files"),
+            F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("n_lines"),
+            F.count(F.when(F.col("opened_at") > F.col("_first"), 1)).alias("n_redeliveries"),
+        )
+    )
+    return run_complete(agg, out, checkpoint)

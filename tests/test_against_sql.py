@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from impactlog.plans import jobs, pipelines
+from impactlog.plans import incremental, jobs, pipelines
+from impactlog.streaming import jobs as streaming
 from impactlog.plans.reference_sql import BY_NAME
 
 from conftest import same_rows
@@ -18,6 +19,9 @@ JOBS = {
     "collision_report": pipelines.collision_report,
     "ingest_collision_logs": pipelines.ingest_collision_logs,
     "export_events_csv": pipelines.export_events_csv,
+    **{n: getattr(streaming, n) for n in BY_NAME if n.startswith("streaming_")},
+    "incremental_event_load": incremental.incremental_event_load,
+    "incremental_pair_gaps": incremental.incremental_pair_gaps,
 }
 # Statements sorted on purpose: their row order is part of the answer.
 ORDERED = {"sorted_mean_intervals"}
