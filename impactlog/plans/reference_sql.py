@@ -359,6 +359,8 @@ SELECT p1, p2, count(*) AS n_events, max("time") - min("time") AS span FROM vali
 ORDER BY n_events DESC, p1, p2 LIMIT 20
 """
 
+TOP_PAIRS = COLLISION_REPORT
+
 NORMALIZE_PAIR_WATCH = BASE + """
 SELECT watch_id, p1, p2, drop_last, p1 IS NOT NULL AND p2 IS NOT NULL AS usable,
   CASE WHEN p1 IS NOT NULL AND p2 IS NOT NULL THEN

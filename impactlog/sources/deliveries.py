@@ -46,6 +46,12 @@ def current_deliveries(log_files: DataFrame) -> DataFrame:
     )
 
 
+def current_file_ids(log_files: DataFrame) -> DataFrame:
+    """(path, file_id) of each path's current delivery; reads only the three columns it needs."""
+    latest = F.max(F.struct("opened_at", "file_id")).alias("d")
+    return log_files.groupBy("path").agg(latest).select("path", F.col("d.file_id").alias("file_id"))
+
+
 def dedupe_lines(log_lines: DataFrame) -> DataFrame:
     """Collapse the loader's repeated rows: one row per (file_id, line_no).
 
@@ -64,12 +70,9 @@ def current_lines(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
     and otherwise falls back to a sort-merge join whose skewed file (one writer
     may hold a tenth of all lines) adaptive execution splits.
     """
-    cur = current_deliveries(log_files).select("path", "file_id")
-    return (
-        dedupe_lines(log_lines.join(cur.select("file_id"), "file_id", "left_semi"))
-        .join(cur, "file_id")
-        .select("path", "file_id", "line_no", "line")
-    )
+    cur = current_file_ids(log_files)
+    # Superseded lines are dropped by the join before the de-duplication shuffle.
+    return log_lines.join(cur, "file_id").select("path", "file_id", "line_no", "line").distinct()
 
 
 def event_lines(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
