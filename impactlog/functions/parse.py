@@ -24,13 +24,12 @@ KINEMATIC_FIELDS = EVENT_FIELDS[3:]
 
 # ASCII white space removed around a token before it is read as a number.
 _SPACE_CHARS = " \t\r\n\x0b\x0c"
-# Characters of a plain decimal number (sign, digits, point, exponent).  A token
-# made only of these is a number exactly when a double cast accepts it.
-_NUMBER_CHARS = "0123456789+-.eE"
-# Spelled-out special values, compared in lower case.
-_NAN_WORDS = ["nan", "+nan", "-nan"]
-_POS_INF_WORDS = ["inf", "+inf", "infinity", "+infinity"]
-_NEG_INF_WORDS = ["-inf", "-infinity"]
+# A decimal number with optional sign, fraction and exponent, and the spelled-out
+# special values (any case).
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NAN = r"^[+-]?nan$"
+_POS_INF = r"^[+]?inf(inity)?$"
+_NEG_INF = r"^-inf(inity)?$"
 
 
 def tokens(line: Column | str) -> Column:
@@ -51,15 +50,16 @@ def trim_token(token: Column) -> Column:
 def number_from_trimmed(t: Column) -> Column:
     """Read a trimmed token as a double: decimal, exponent, nan and inf forms; else NULL.
 
-    The character check keeps out forms that a Java double parser would also
-    accept (``1d``, hexadecimal), without a regular expression per token.
+    The pattern check keeps out forms a Java double parser would also accept
+    (``1d``, hexadecimal); measured faster than character translation plus a
+    failing cast.
     """
     low = F.lower(t)
     return (
-        F.when(F.translate(t, _NUMBER_CHARS, "") == F.lit(""), t.try_cast("double"))
-        .when(low.isin(_NAN_WORDS), F.lit(float("nan")))
-        .when(low.isin(_POS_INF_WORDS), F.lit(float("inf")))
-        .when(low.isin(_NEG_INF_WORDS), F.lit(float("-inf")))
+        F.when(t.rlike(_DECIMAL), t.cast("double"))
+        .when(low.rlike(_NAN), F.lit(float("nan")))
+        .when(low.rlike(_POS_INF), F.lit(float("inf")))
+        .when(low.rlike(_NEG_INF), F.lit(float("-inf")))
     )
 
 

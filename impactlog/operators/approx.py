@@ -24,16 +24,12 @@ def heavy_pairs(valid: DataFrame, share: float = 0.01) -> DataFrame:
     """(p1, p2, est_events): pairs holding at least ``share`` of all valid events.
 
     Counts come from a map-side combined aggregate, so they are exact (the
-    error bound is met with room to spare); the threshold is a one-row
-    aggregate broadcast to the counts.
+    error bound is met with room to spare); the threshold is a scalar
+    subquery over the same events.
     """
-    total = valid.agg(F.count(F.lit(1)).alias("_n"))
+    total = valid.agg(F.count(F.lit(1)).alias("_n")).scalar()
     counts = valid.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("est_events"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("est_events") >= F.col("_n") * F.lit(share))
-        .select(*PAIR, "est_events")
-    )
+    return counts.where(F.col("est_events") >= total * F.lit(share)).select(*PAIR, "est_events")
 
 
 def approx_distinct_pairs_per_step(valid: DataFrame, steps: int = 100, rsd: float = 0.01) -> DataFrame:

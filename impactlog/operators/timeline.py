@@ -1,8 +1,8 @@
 """How events spread over simulated time: equal-width bins anchored at time 0.
 
-Bin widths depend on the latest valid time.  That maximum is a one-row
-aggregate joined to every event as a broadcast, so no value passes through
-the Python driver and the plan stays one Spark job.
+Bin widths depend on the latest valid time.  That maximum is a scalar
+subquery: Spark evaluates the one-row aggregate once and uses the value in the
+main plan, so nothing passes through Python and no join is needed.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ def with_bin(valid: DataFrame, bins: int, name: str = "bin") -> DataFrame:
     Bins are right-closed, ((k - 1)w, kw]; time 0 falls in bin 0.  Rows vanish
     when the maximum is not positive.
     """
-    width = valid.agg((F.max("time") / F.lit(float(bins))).alias("_w")).where(F.col("_w") > 0)
-    b = F.least(F.ceil(F.col("time") / F.col("_w")), F.lit(bins)).cast("long")
-    return valid.crossJoin(F.broadcast(width)).withColumn(name, b)
+    width = valid.agg((F.max("time") / F.lit(float(bins))).alias("_w")).scalar()
+    b = F.least(F.ceil(F.col("time") / width), F.lit(bins)).cast("long")
+    return valid.where(width > 0).withColumn("_w", width).withColumn(name, b)
 
 
 def time_histogram(valid: DataFrame, bins: int = 5000) -> DataFrame:
