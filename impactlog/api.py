@@ -1,0 +1,134 @@
+"""The operator set under one roof, as ``DataFrame -> DataFrame`` functions.
+
+Inputs are the tables the other functions return: ``lines`` (path, line_no,
+line), ``events`` (typed event lines), ``valid`` (events with both ids and a
+finite time), ``hits`` (particle, time) and ``gaps``.  Each function is a
+lazy Spark plan; nothing is collected.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from impactlog.operators import gaps as _g
+from impactlog.operators import pairs as _p
+from impactlog.operators import particles as _q
+from impactlog.operators import quality as _quality
+from impactlog.operators import timeline as _t
+from impactlog.operators.events import core_events, particle_hits, valid_events, with_overlap
+from impactlog.operators.events import parse_events as _parse
+from impactlog.operators.numbering import number_lines
+from impactlog.plans.pipelines import read_events_csv, write_events_csv
+from impactlog.sources.deliveries import current_lines
+from impactlog.sources.tables import LogTables
+from impactlog.sources.text_logs import read_text_logs
+
+__all__ = [
+    "scan_log_lines", "scan_text_logs", "skip_header", "parse_events", "parse_kinematics", "detect_layout",
+    "export_csv", "read_csv", "read_events", "core_events", "filter_pair", "flag_overlap", "split_by_overlap",
+    "pair_span", "pair_summary", "events_after_first", "events_before_last", "pair_first_event",
+    "pair_last_event", "pair_counts", "max_time", "time_histogram", "phase_histogram", "particle_counts",
+    "count_frequency", "count_histogram", "particle_first_seen", "particle_last_seen",
+    "particle_trimmed_sums", "particle_mean_interval", "sequence_events", "cumulative_events",
+    "pair_timeline", "pair_gaps", "all_pair_gaps", "unique_particle_curve", "top_pairs", "smallest_gaps",
+    "top_particles", "sorted_mean_intervals", "particle_hits", "distinct_hits", "hits_after_first",
+    "hits_before_last", "valid_events",
+]
+
+
+def scan_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines (path, file_id, line_no, line) of the landed tables in ``data_dir``."""
+    t = LogTables.load(spark, data_dir)
+    return current_lines(t.log_files, t.log_lines)
+
+
+def scan_text_logs(spark: SparkSession, path: str) -> DataFrame:
+    """Lines (path, file_id, line_no, line) of raw text logs, numbered exactly per file."""
+    return read_text_logs(spark, path)
+
+
+def skip_header(lines: DataFrame) -> DataFrame:
+    """Drops line 1 of every file, whatever it holds."""
+    return lines.where(F.col("line_no") > 1)
+
+
+def parse_events(lines: DataFrame) -> DataFrame:
+    """(…, p1, p2, time) of every line, unvalidated."""
+    return _parse(lines, ["p1", "p2", "time"])
+
+
+def parse_kinematics(lines: DataFrame) -> DataFrame:
+    """All 17 fields of every line; missing or damaged tokens are NULL."""
+    return _parse(lines)
+
+
+def detect_layout(lines: DataFrame) -> DataFrame:
+    """(path, max_tokens, is_wide) over event lines."""
+    return _quality.detect_layout(lines)
+
+
+def sequence_events(events: DataFrame) -> DataFrame:
+    """Adds ``seq``: a dense 1-based number over all rows in file order (path, line_no)."""
+    return number_lines(events)
+
+
+def read_events(spark: SparkSession, data_dir: str, ordered: bool = True) -> DataFrame:
+    """Typed event lines of the current deliveries; with ``ordered``, numbered by ``seq``."""
+    lines = skip_header(scan_log_lines(spark, data_dir))
+    if ordered:
+        lines = number_lines(lines.drop("file_id"))
+    return _parse(lines)
+
+
+def export_csv(events: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Writes numbered events as a CSV folder with a header and a 0-based ``row_index``."""
+    write_events_csv(events, path, overwrite=(mode == "overwrite"))
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Reads an exported CSV folder with its typed schema."""
+    return read_events_csv(spark, path)
+
+
+filter_pair = _p.filter_pair
+flag_overlap = with_overlap
+split_by_overlap = _g.split_by_overlap
+pair_span = _p.pair_span
+pair_summary = _p.pair_summary
+events_after_first = _p.events_after_first
+events_before_last = _p.events_before_last
+pair_first_event = _p.pair_first_event
+pair_last_event = _p.pair_last_event
+pair_counts = _p.pair_counts
+top_pairs = _p.top_pairs
+max_time = _t.max_time
+time_histogram = _t.time_histogram
+phase_histogram = _t.phase_histogram
+particle_counts = _q.particle_counts
+count_frequency = _q.count_frequency
+count_histogram = _q.count_histogram
+particle_first_seen = _q.first_seen
+particle_last_seen = _q.last_seen
+particle_trimmed_sums = _q.trimmed_sums
+particle_mean_interval = _q.mean_interval
+unique_particle_curve = _q.unique_particle_curve
+top_particles = _q.top_particles
+sorted_mean_intervals = _q.sorted_mean_intervals
+distinct_hits = _q.distinct_hits
+hits_after_first = _q.hits_after_first
+hits_before_last = _q.hits_before_last
+all_pair_gaps = _g.all_pair_gaps
+smallest_gaps = _g.smallest_gaps
+pair_timeline = _g.pair_timeline
+
+
+def cumulative_events(events: DataFrame) -> DataFrame:
+    """(cumulative_events, time) from numbered events."""
+    return _t.cumulative_event_curve(events)
+
+
+def pair_gaps(events: DataFrame, p1: float, p2: float, drop_last: bool = False) -> DataFrame:
+    """Gaps of one ordered pair from valid events carrying ``is_overlap``."""
+    g = _g.gaps(_p.filter_pair(events, p1, p2))
+    return (_g.drop_final_gap(g) if drop_last else g).select("event_index", "is_overlap", "delta_t")
