@@ -75,3 +75,27 @@ def overlap_by_time_bin(valid: DataFrame, bins: int = 5000) -> DataFrame:
 def cumulative_event_curve(numbered: DataFrame) -> DataFrame:
     """(cumulative_events, time): the file-order number of each event line against its time."""
     return numbered.select(F.col("seq").alias("cumulative_events"), "time")
+
+
+def events_per_rank_step(valid: DataFrame, deliveries: DataFrame, steps: int = 100) -> DataFrame:
+    """Valid events per writer rank and time step, and the rank's share of the step.
+
+    Columns: rank, step, step_end, n_events, n_files, share.  Steps are the 100
+    right-closed bins of ``events_per_step``.  Events are first counted per
+    (path, step), so the join with the manifest (``deliveries``: path, rank)
+    sees at most one row per file and step, not one per event; the per-step
+    totals are ``steps`` rows and are broadcast.
+    """
+    per_file = with_bin(valid, steps, "step").groupBy("path", "step", "_w").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_rank = (
+        per_file.join(deliveries.select("path", "rank"), "path")
+        .groupBy("rank", "step", "_w")
+        .agg(F.sum("n").cast("long").alias("n_events"), F.count(F.lit(1)).alias("n_files"))
+    )
+    totals = per_rank.groupBy("step").agg(F.sum("n_events").alias("_total"))
+    return per_rank.join(F.broadcast(totals), "step").select(
+        "rank", "step", (F.col("step") * F.col("_w")).alias("step_end"), "n_events", "n_files",
+        (F.col("n_events") / F.col("_total")).alias("share"),
+    )

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impactlog.functions.parse import EVENT_FIELDS
-from impactlog.operators import approx, gaps as G, graph, pairs as P, particles as Q, quality, timeline
+from impactlog.functions.geometry import KINEMATIC_FIELDS
+from impactlog.operators import approx, gaps as G, graph, kinematics, pairs as P, particles as Q, quality, timeline
 from impactlog.operators.events import core_events, overlap_flags as _overlap_flags, particle_hits
 from impactlog.operators.numbering import number_lines
 from impactlog.operators.sequence import DEFAULT_ROWS_PER_TASK
@@ -180,6 +181,20 @@ def top_pairs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return P.top_pairs(valid(tables(spark, data_dir)), k)
 
 
+def _kinematic_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    from impactlog.operators.events import valid_events
+
+    return valid_events(events(tables(spark, data_dir), ["p1", "p2", "time", *KINEMATIC_FIELDS]))
+
+
+def contact_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kinematics.contact_velocity(_kinematic_events(spark, data_dir))
+
+
+def pair_contact_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kinematics.pair_contact_velocity(_kinematic_events(spark, data_dir))
+
+
 # --- gaps -----------------------------------------------------------------------------
 
 def _one_pair(spark, data_dir, a, b):
@@ -344,6 +359,11 @@ def events_per_step(spark: SparkSession, data_dir: str, steps: int = 100) -> Dat
     return timeline.events_per_step(valid(tables(spark, data_dir), overlap=True), steps)
 
 
+def events_per_rank_step(spark: SparkSession, data_dir: str, steps: int = 100) -> DataFrame:
+    t = tables(spark, data_dir)
+    return timeline.events_per_rank_step(valid(t), D.current_deliveries(t.log_files), steps)
+
+
 def overlap_by_time_bin(spark: SparkSession, data_dir: str, bins: int = 5000) -> DataFrame:
     return timeline.overlap_by_time_bin(valid(tables(spark, data_dir), overlap=True), bins)
 

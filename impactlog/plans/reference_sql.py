@@ -461,6 +461,46 @@ SELECT make_timestamp((epoch_us(landed_at) // 3600000000) * 3600000000) AS hour,
 FROM f LEFT JOIN pf USING (file_id) WHERE landed_at IS NOT NULL GROUP BY 1
 """
 
+EVENTS_PER_RANK_STEP = BASE + _BINNED.format(bins=100) + """
+, rs AS (
+  SELECT c.rank, b AS step, b * any_value(w) AS step_end, count(*) AS n_events,
+         count(DISTINCT binned.path) AS n_files
+  FROM binned JOIN cur c USING (path) GROUP BY c.rank, b
+)
+SELECT rank, step, step_end, n_events, n_files, n_events / sum(n_events) OVER (PARTITION BY step) AS share
+FROM rs
+"""
+
+_KIN_OK = " AND ".join(
+    f"isfinite({c})" for c in ["p1x", "p1y", "p1z", "p1vx", "p1vy", "p1vz", "p2x", "p2y", "p2z", "p2vx", "p2vy", "p2vz"]
+)
+
+CONTACT_VELOCITY = BASE + f"""
+, rel AS (
+  SELECT path, line_no, p1, p2, "time", {_KIN_OK} AS finite,
+         p2x - p1x AS nx, p2y - p1y AS ny, p2z - p1z AS nz,
+         p1vx - p2vx AS vx, p1vy - p2vy AS vy, p1vz - p2vz AS vz
+  FROM valid
+), kin AS (
+  SELECT *, CASE WHEN finite AND sqrt(nx * nx + ny * ny + nz * nz) > 0
+                 THEN (vx * nx + vy * ny + vz * nz) / sqrt(nx * nx + ny * ny + nz * nz) END AS vn,
+            CASE WHEN finite THEN vx * vx + vy * vy + vz * vz END AS v2
+  FROM rel
+)
+SELECT path, line_no, p1, p2, "time", vn AS normal_speed,
+       CASE WHEN vn IS NOT NULL THEN sqrt(greatest(v2 - vn * vn, 0)) END AS tangential_speed,
+       CASE WHEN vn IS NOT NULL THEN sqrt(v2) END AS relative_speed
+FROM kin
+"""
+
+PAIR_CONTACT_VELOCITY = f"""
+WITH cv AS ({CONTACT_VELOCITY})
+SELECT p1, p2, count(*) AS n_events, count(normal_speed) AS n_measured,
+       avg(normal_speed) AS mean_normal_speed, max(normal_speed) AS max_normal_speed,
+       avg(tangential_speed) AS mean_tangential_speed
+FROM cv GROUP BY p1, p2
+"""
+
 # Statement per analysis name.
 BY_NAME = {
     name.lower(): sql

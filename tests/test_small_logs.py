@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import Row
@@ -54,11 +55,16 @@ WATCH_SCHEMA = (
 )
 
 
+def _rank(path):
+    m = re.search(r"rank(\d+)", path)
+    return int(m.group(1)) if m else 0
+
+
 def _land(spark, tmp_path, files):
     """Writes log_files / log_lines / pair_watch tables for ``files``: {file_id: (path, opened_hour, lines)}."""
     t0 = dt.datetime(2026, 1, 1)
     manifest = [
-        Row(file_id=fid, path=path, rank=0, segment=i, layout="wide", opened_at=t0 + dt.timedelta(hours=h),
+        Row(file_id=fid, path=path, rank=_rank(path), segment=i, layout="wide", opened_at=t0 + dt.timedelta(hours=h),
             landed_at=t0 + dt.timedelta(hours=h + 1), n_lines=len(lines), producer="sim 1")
         for i, (fid, (path, h, lines)) in enumerate(sorted(files.items()))
     ]
@@ -173,3 +179,39 @@ def test_numbering_is_dense_in_file_order(spark, tmp_path):
     for rows_per_task in (7, 1 << 20):
         got = [(r.cumulative_events, r.time) for r in jobs.cumulative_event_curve(spark, d, rows_per_task).collect()]
         assert sorted(got) == [(i, float(i)) for i in range(1, 1201)]
+
+
+def test_contact_speeds(spark, tmp_path):
+    log = [
+        "h",
+        "e 1 2 1 0 0 0 2 0 0 1 3 0 0 -1 0 0 1",   # head-on: closing at 3 along the centre line
+        "e 3 4 2 0 0 0 0 5 0 1 0 0 2 0 0 0 1",    # grazing: moving across the centre line
+        "e 1 2 3",                                # narrow: no velocities
+        "e 1 2 4 0 0 0 inf 0 0 1 1 0 0 0 0 0 1",  # not finite
+        "e 5 6 5 1 1 1 1 2 3 1 1 1 1 4 5 6 1",    # same centre
+        "e 7 8 6 0 0 0 1 2 3 1 1 0 0 4 5 6 1",    # separating
+    ]
+    d = _land(spark, tmp_path, {1: ("p", 0, log)})
+    got = {r.line_no: (r.normal_speed, r.tangential_speed, r.relative_speed)
+           for r in jobs.contact_velocity(spark, d).collect()}
+    assert got[2] == (3.0, 0.0, 3.0) and got[3] == (0.0, 5.0, 5.0)
+    assert got[4] == got[5] == got[6] == (None, None, None)
+    vn, vt, v = got[7]
+    assert vn == -3.0 and math.isclose(vt, math.sqrt(18)) and math.isclose(v, math.sqrt(27))
+    pairs = {(r.p1, r.p2): tuple(r)[2:] for r in jobs.pair_contact_velocity(spark, d).collect()}
+    assert pairs[(1, 2)] == (3, 1, 3.0, 3.0, 0.0)
+    assert pairs[(5, 6)] == (1, 0, None, None, None)
+
+
+def test_events_per_rank_step(spark, tmp_path):
+    a = ["h", "e 1 2 1", "e 1 2 2", "e 1 2 10"]
+    b = ["h", "e 3 4 2", "e 3 4 9"]
+    c = ["h", "e 5 6 10", "e x 6 3"]
+    d = _land(spark, tmp_path, {
+        1: ("runs/r/rank00000/seg0000.log", 0, a),
+        2: ("runs/r/rank00001/seg0000.log", 0, b),
+        3: ("runs/r/rank00001/seg0001.log", 0, c),
+    })
+    got = sorted(tuple(r) for r in jobs.events_per_rank_step(spark, d, steps=2).collect())
+    assert got == [(0, 1, 5.0, 2, 1, 2 / 3), (0, 2, 10.0, 1, 1, 1 / 3), (1, 1, 5.0, 1, 1, 1 / 3),
+                   (1, 2, 10.0, 2, 2, 2 / 3)]
