@@ -3,10 +3,12 @@
 Lines are read as a file stream from the landing folder; the delivery manifest
 is a static lookup that names each path's current delivery, so lines of a
 superseded delivery never count, whatever order they arrive in.  The loader's
-repeated rows are dropped by a stateful de-duplication on (file_id, line_no).
-Aggregates run in complete mode, their state held in the checkpoint; each
-micro-batch writes the whole current result as a new version folder, so a
-restart from the checkpoint resumes without counting anything twice.  Row
+repeated rows are dropped by a stateful de-duplication on (file_id, line_no),
+applied after superseded deliveries are filtered out so that its state holds
+current lines only.  Aggregates run in update mode, their state held in the
+checkpoint; each micro-batch writes only the keys it changed, as a new version
+folder, and the table read back takes each key's row from its latest version.
+A restart from the checkpoint resumes without counting anything twice.  Row
 outputs (events, quarantine) use the exactly-once Parquet file sink.
 
 For large inputs use the RocksDB state store
@@ -41,34 +43,37 @@ def current_event_stream(lines: DataFrame, log_files: DataFrame) -> DataFrame:
     cur = current_deliveries(log_files).select("file_id", "path")
     return (
         lines.where(F.col("line_no") > 1)
-        .dropDuplicates(["file_id", "line_no"])
         .join(cur, "file_id")
+        .dropDuplicates(["file_id", "line_no"])
         .select("path", "file_id", "line_no", "line")
     )
 
 
-def run_complete(result: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Runs a complete-mode aggregate over all available input and returns the latest result.
+def run_update(result: DataFrame, keys: list[str], out: str, checkpoint: str) -> DataFrame:
+    """Runs a streaming aggregate over all available input and returns its current table.
 
-    Each micro-batch writes its whole result to ``out/batch=<id>``; a replayed
-    batch finds its folder written and leaves it.
+    Each micro-batch writes the rows of the keys it changed to
+    ``out/batch=<id>`` (a replayed batch finds its folder written and leaves
+    it), so the output written grows with the changes, not with the table.
+    The table read back holds, per key, the row of the latest batch: one
+    partial aggregate over the versions.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("ignore").parquet(f"{out}/batch={batch_id}")
 
     q = (
-        result.writeStream.outputMode("complete")
+        result.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    spark = result.sparkSession
-    versions = spark.read.parquet(out)
-    latest = versions.agg(F.max("batch").alias("batch"))
-    return versions.join(latest, "batch").drop("batch")
+    values = [c for c in result.columns if c not in keys]
+    versions = result.sparkSession.read.parquet(out)
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def run_append(rows: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -103,7 +108,7 @@ def streaming_pair_counts(spark: SparkSession, data_dir: str, out: str | None =
     agg = ev.groupBy("p1", "p2").agg(
         F.count(F.lit(1)).alias("n_events"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
     )
-    return run_complete(agg, out, checkpoint)
+    return run_update(agg, ["p1", "p2"], out, checkpoint)
 
 
 def streaming_time_bins(spark: SparkSession, data_dir: str, width: float = 1.0, out: str | None = None,
@@ -113,7 +118,7 @@ def streaming_time_bins(spark: SparkSession, data_dir: str, width: float = 1.0,
     ev = _events(spark, data_dir, ["p1", "p2", "time"], max_files_per_trigger).where(is_valid_event())
     start = (F.floor(F.col("time") / F.lit(width)) * F.lit(width)).cast("double")
     agg = ev.groupBy(start.alias("bin_start")).agg(F.count(F.lit(1)).alias("n_events"))
-    return run_complete(agg, out, checkpoint)
+    return run_update(agg, ["bin_start"], out, checkpoint)
 
 
 def streaming_first_seen(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -124,7 +129,7 @@ def streaming_first_seen(spark: SparkSession, data_dir: str, out: str | None = N
     agg = particle_hits(ev).groupBy("particle").agg(
         F.min("time").alias("first_time"), F.count(F.lit(1)).alias("n_hits")
     )
-    return run_complete(agg, out, checkpoint)
+    return run_update(agg, ["particle"], out, checkpoint)
 
 
 def streaming_quarantine(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -171,4 +176,4 @@ def streaming_landing_monitor(spark: SparkSession, data_dir: str, out: str | Non
             F.count(F.when(F.col("opened_at") > F.col("_first"), 1)).alias("n_redeliveries"),
         )
     )
-    return run_complete(agg, out, checkpoint)
+    return run_update(agg, ["hour"], out, checkpoint)

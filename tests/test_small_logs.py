@@ -215,3 +215,34 @@ def test_events_per_rank_step(spark, tmp_path):
     got = sorted(tuple(r) for r in jobs.events_per_rank_step(spark, d, steps=2).collect())
     assert got == [(0, 1, 5.0, 2, 1, 2 / 3), (0, 2, 10.0, 1, 1, 1 / 3), (1, 1, 5.0, 1, 1, 1 / 3),
                    (1, 2, 10.0, 2, 2, 2 / 3)]
+
+
+def test_streams_across_micro_batches(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from impactlog.streaming import jobs as streaming
+
+    d = _land(spark, tmp_path / "base", {1: ("p", 0, ["h"]), 2: ("q", 0, ["h"])})
+    # Lines land in three files, one per trigger; row (1, 3) lands twice and counts once.
+    chunks = [
+        [(1, 1, "h"), (1, 2, "e 1 2 1"), (1, 3, "e 1 2 2"), (2, 1, "h"), (2, 2, "e 3 4 5")],
+        [(1, 3, "e 1 2 2"), (1, 4, "e 1 2 7"), (2, 3, "e 1 2 0.5")],
+        [(1, 5, "e 3 4 9"), (1, 6, "e x 4 9")],
+    ]
+    land = tmp_path / "landing"
+    land.mkdir()
+    spark.read.parquet(f"{d}/log_files.parquet").write.parquet(str(land / "log_files.parquet"))
+    schema = pa.schema([("file_id", pa.int64()), ("line_no", pa.int64()), ("line", pa.string())])
+    for name, rows in zip(["log_lines.parquet", "log_lines_2.parquet", "log_lines_3.parquet"], chunks):
+        cols = list(zip(*rows))
+        pq.write_table(pa.table([pa.array(c) for c in cols], schema=schema), land / name)
+    got = {(r.p1, r.p2): (r.n_events, r.first_time, r.last_time)
+           for r in streaming.streaming_pair_counts(spark, str(land), max_files_per_trigger=1).collect()}
+    assert got == {(1, 2): (4, 0.5, 7.0), (3, 4): (2, 5.0, 9.0)}
+    bins = {r.bin_start: r.n_events for r in streaming.streaming_time_bins(
+        spark, str(land), width=5.0, max_files_per_trigger=1).collect()}
+    assert bins == {0.0: 3, 5.0: 3}
+    seen = {r.particle: (r.first_time, r.n_hits) for r in streaming.streaming_first_seen(
+        spark, str(land), max_files_per_trigger=1).collect()}
+    assert seen == {1: (0.5, 4), 2: (0.5, 4), 3: (5.0, 2), 4: (5.0, 2)}
