@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impactlog.operators import gaps as _g
+from impactlog.operators import kinematics as _k
 from impactlog.operators import pairs as _p
 from impactlog.operators import particles as _q
 from impactlog.operators import quality as _quality
@@ -33,7 +34,7 @@ __all__ = [
     "particle_trimmed_sums", "particle_mean_interval", "sequence_events", "cumulative_events",
     "pair_timeline", "pair_gaps", "all_pair_gaps", "unique_particle_curve", "top_pairs", "smallest_gaps",
     "top_particles", "sorted_mean_intervals", "particle_hits", "distinct_hits", "hits_after_first",
-    "hits_before_last", "valid_events",
+    "hits_before_last", "valid_events", "contact_velocity", "pair_contact_velocity", "events_per_rank_step",
 ]
 
 
@@ -121,6 +122,9 @@ hits_before_last = _q.hits_before_last
 all_pair_gaps = _g.all_pair_gaps
 smallest_gaps = _g.smallest_gaps
 pair_timeline = _g.pair_timeline
+contact_velocity = _k.contact_velocity
+pair_contact_velocity = _k.pair_contact_velocity
+events_per_rank_step = _t.events_per_rank_step
 
 
 def cumulative_events(events: DataFrame) -> DataFrame:

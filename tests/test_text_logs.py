@@ -32,3 +32,18 @@ def test_text_logs_feed_the_operators(spark, tmp_path):
     (d / "x.log").write_text("h\ne 1 2 0.5\ne 1 2 1.0\ne 2 1 3.0\n\n")
     valid = api.valid_events(api.parse_events(api.skip_header(api.scan_text_logs(spark, str(d)))))
     assert sorted(tuple(r) for r in api.pair_summary(valid).collect()) == [(1, 2, 2, 0.5), (2, 1, 1, 0.0)]
+
+
+def test_text_logs_give_contact_speeds(spark, tmp_path):
+    d = tmp_path / "logs"
+    d.mkdir()
+    # Head-on at closing speed 3, then the same pair separating at speed 1.
+    (d / "w.log").write_text(
+        "h\n"
+        "e 1 2 1 0 0 0 2 0 0 1 3 0 0 -1 0 0 1\n"
+        "e 1 2 2 0 0 0 -1 0 0 1 3 0 0 0 0 0 1\n"
+    )
+    valid = api.valid_events(api.parse_kinematics(api.skip_header(api.scan_text_logs(spark, str(d)))))
+    r = api.pair_contact_velocity(valid).collect()[0]
+    assert (r.p1, r.p2, r.n_events, r.n_measured) == (1, 2, 2, 2)
+    assert (r.mean_normal_speed, r.max_normal_speed, r.mean_tangential_speed) == (1.0, 3.0, 0.0)
