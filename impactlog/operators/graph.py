@@ -1,11 +1,12 @@
-"""Connected components of collision graphs, as iterated DataFrame joins.
+"""Connected components by alternating large-star and small-star steps.
 
-Each round every node takes the smallest label among itself and its
-neighbours, then jumps to its label's label (shortcutting), so labels travel
-along chains quickly.  Labels are checkpointed each round to the shared
-checkpoint folder, which keeps the lineage short and survives lost executors.
-The loop ends when a round changes no label; the only values that reach the
-driver are per-round change counts.
+A large-star step links every node's larger neighbours to its smallest one, a small-star
+step links its smaller neighbours and itself to the smallest.  Both keep components
+intact and shorten paths, so that even a long chain becomes a star around its smallest
+node within a few dozen rounds.  Each round is checkpointed to the shared folder, which
+keeps the lineage short and survives lost executors.  The only values that reach the
+driver are a count and a checksum of the edges per round; the loop ends when they stay
+the same.
 """
 
 from __future__ import annotations
@@ -18,9 +19,7 @@ from pyspark.sql import functions as F
 from impactlog.session import shared_root
 
 
-def connected_components(
-    edges: DataFrame, nodes: DataFrame, scope: Sequence[str] = (), max_rounds: int = 200
-) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """(*scope, node, component, size): component is the smallest node id in it.
 
     ``edges`` has (*scope, a, b); ``nodes`` has (*scope, node).  Components
@@ -28,41 +27,38 @@ def connected_components(
     """
     shared_root(edges.sparkSession)
     scope = list(scope)
-    und = edges.where(F.col("a") != F.col("b")).select(
-        *scope, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    ).distinct()
-    both = und.select(*scope, F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        und.select(*scope, F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).checkpoint(eager=True)
-    labels = nodes.select(*scope, "node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    stars = _stars(edges, scope)
+    labels = (
+        nodes.select(*scope, "node")
+        .distinct()
+        .join(stars.select(*scope, F.col("a").alias("node"), F.col("b").alias("component")), [*scope, "node"], "left")
+        .select(*scope, "node", F.coalesce("component", "node").alias("component"))
+    )
+    sizes = labels.groupBy(*scope, "component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, [*scope, "component"]).select(*scope, "node", "component", "size")
 
-    for _ in range(max_rounds):
-        offer = both.join(
-            labels.withColumnRenamed("node", "src"), [*scope, "src"]
-        ).select(*scope, F.col("dst").alias("node"), "label")
-        best = labels.unionByName(offer).groupBy(*scope, "node").agg(F.min("label").alias("label"))
-        jumped = best.alias("x").join(
-            best.select(*scope, F.col("node").alias("label"), F.col("label").alias("_ll")),
-            [*scope, "label"],
-            "left",
-        ).select(*scope, "node", F.least(F.col("label"), F.coalesce("_ll", "label")).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), [*scope, "node"])
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
 
-    sizes = labels.groupBy(*scope, "label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, [*scope, "label"]).select(
-        *scope, "node", F.col("label").alias("component"), "size"
-    )
+def _stars(edges: DataFrame, scope: list[str]) -> DataFrame:
+    """One edge (*scope, a, b) from every node ``a`` to the smallest node ``b`` of its component."""
+    keys = [*scope, "a"]
+    smallest = lambda pairs: pairs.groupBy(*keys).agg(F.min("b").alias("least"))
+    down = edges.where("a <> b").select(*scope, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    down, before = down.checkpoint(), None
+    while True:
+        state = down.agg(F.count("*"), F.bit_xor(F.xxhash64(*keys, "b"))).first()
+        if state == before:
+            return down
+        before = state
+        both = down.unionByName(down.select(*scope, F.col("b").alias("a"), F.col("a").alias("b")))
+        large = (
+            both.where("b > a")
+            .join(smallest(both), keys)
+            .select(*scope, F.col("b").alias("a"), F.least("a", "least").alias("b"))
+            .distinct()
+        )
+        least = smallest(large)
+        small = large.join(least, keys).where("b > least").select(*scope, F.col("b").alias("a"), F.col("least").alias("b"))
+        down = small.unionByName(least.withColumnRenamed("least", "b")).distinct().checkpoint()
 
 
 def collision_components(valid: DataFrame) -> DataFrame:
