@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impactlog.llm import bpe, decontamination, html_extraction, language_id, license_scan, quality, toxicity, vector_search
+from impactlog.llm import bpe, decontamination, html_extraction, jaccard_join, language_id, license_scan, quality, toxicity, vector_search
 from impactlog.llm.folds import fold
 from impactlog.sources.tables import read_table
 
@@ -100,3 +100,8 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, verbatim or with other slot values."""
     return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate component of every document."""
+    return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2_000_000
+SLICE_ROWS = 4_000
 
 #: Bytes of words when only ASCII white space separates them.
 NOT_SPACE = np.ones(256, bool)
@@ -108,7 +109,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
         begin = 0
         while begin < len(texts):
             end = int(np.searchsorted(offsets, offsets[begin] + limit, side="right")) - 1
-            end = min(max(end, begin + 1), len(texts))
+            end = min(max(end, begin + 1), begin + SLICE_ROWS, len(texts))
             yield Slice(
                 batch.slice(begin, end - begin),
                 data[offsets[begin] : offsets[end]],
