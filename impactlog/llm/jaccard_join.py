@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from impactlog.llm.tables import keep_ids, materialise
+from impactlog.llm.tables import keep_ids, materialise, small_side
 from impactlog.llm.texts import Slice, mix, powers, slices, words
 from impactlog.operators.graph import connected_components
 
@@ -117,6 +117,21 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
 
 
+def keep_one_of_each(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """``docs`` with all columns, reduced to the smallest ``doc_id`` of every component.
+
+    Rows without id stay; of rows that repeat an id one stays.
+    """
+    found = materialise(near_duplicates(docs, percent).select("doc_id", "component_id"), "shingle-components")
+    kept = docs.join(small_side(found.where("doc_id <> component_id").select("doc_id").distinct()), "doc_id", "left_anti")
+    again = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    again = materialise(again, "repeated-ids")
+    if again.isEmpty():
+        return kept.select(docs.columns)
+    single = kept.join(small_side(again), "doc_id", "left_anti")
+    return single.unionByName(kept.join(small_side(again), "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+
+
 def _links(docs: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between documents with different sets that connect all components."""
     # A linked set of n tokens shares at least percent * n of them.  Of its first

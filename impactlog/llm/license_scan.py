@@ -4,7 +4,7 @@ Each line of a text, each block between blank lines and the whole text are passa
 passage is reduced to lower-case words, and its bag of word bigrams is compared with
 those of every notice: ``2 * shared / (passage + notice)``.  Two bags can only reach a
 coefficient when their sizes are close, so a passage whose length suits no notice is
-dropped before its bigrams are made.  Everything is built-in functions and joins.
+dropped before its bigrams are made; so is a text without any of the words that a match needs.  Everything is built-in functions and joins.
 
 A passage gives its best notice (ties: smallest identifier).  Null and empty texts, and
 passages of fewer than two words, give no rows; repeated passages of a text count once,
@@ -13,6 +13,10 @@ repeated documents each give their own rows.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +33,24 @@ def _bigrams(words: Column) -> Column:
     return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.xxhash64(a, b))
 
 
+def _telling_words(notices: list[list[str]], threshold: float) -> set[str]:
+    """Words of which every passage that reaches the threshold has at least one.
+
+    Such a passage has ``threshold / (2 - threshold)`` of a notice's bigrams at least, so it
+    cannot lack all of a few words that touch more than the rest.  Long words are taken first.
+    """
+    telling = set()
+    for words in notices:
+        pairs = list(zip(words, words[1:]))
+        needed = math.ceil(len(pairs) * threshold / (2 - threshold) - 1e-9)
+        for word in sorted(set(words), key=lambda w: (-len(w), w)):
+            if len(pairs) < needed or not pairs:
+                break
+            telling.add(word)
+            pairs = [p for p in pairs if word not in p]
+    return telling
+
+
 def known_notices(spark: SparkSession) -> DataFrame:
     """The built-in notices as (license, notice)."""
     rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("notice")) for name, text in NOTICES]
@@ -43,6 +65,8 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, threshold: float = 0.8) -
     """
     # A bag of n bigrams can reach the threshold only against n * t / (2 - t) to n * (2 - t) / t others.
     least, most = threshold / (2 - threshold), (2 - threshold) / threshold
+    listed = [row.words for row in notices.select(_words(F.col("notice")).alias("words")).collect()]
+    telling = reduce(or_, [F.contains("lower", F.lit(w)) for w in sorted(_telling_words(listed, threshold))], F.lit(False))
     known = (
         notices.select("license", F.xxhash64("notice").alias("notice_id"), _words(F.col("notice")).alias("words"))
         .where(F.size("words") > 1)
@@ -57,7 +81,9 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, threshold: float = 0.8) -
     # Each explode of a one-element array makes its value a column, so that it is worked out once.
     sized = (
         docs.where("text is not null")
-        .select("doc_id", F.monotonically_increasing_id().alias("row"), F.explode(passages).alias("passage"))
+        .select("doc_id", F.monotonically_increasing_id().alias("row"), "text", F.explode(F.array(F.lower("text"))).alias("lower"))
+        .where(telling)
+        .select("doc_id", "row", F.explode(passages).alias("passage"))
         .select("*", F.explode(F.array(_words(F.col("passage")))).alias("words"))
         .withColumn("size", F.size("words") - 1)
         .where(F.col("size").between(F.greatest(F.lit(1.0), F.lit(bounds[0])), F.lit(bounds[1])))

@@ -228,3 +228,13 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, quality_score double")
+
+
+def keep_good(docs: DataFrame, model: AdditiveModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score at least ``threshold``."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            yield part.rows.filter(pa.array(model.score(features(part)) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impactlog.llm import bpe, decontamination, html_extraction, jaccard_join, language_id, license_scan, quality, toxicity, vector_search
+from impactlog.llm import bpe, decontamination, html_extraction, jaccard_join, language_id, license_scan, quality, repeated_passages, toxicity, vector_search
 from impactlog.llm.folds import fold
 from impactlog.sources.tables import read_table
 
@@ -105,3 +105,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
     return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages of 400 bytes that occur twice are gone."""
+    cut = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
