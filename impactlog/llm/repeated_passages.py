@@ -196,12 +196,13 @@ def strip_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     A character cut in half by a passage's end goes with it.  Null texts stay null.
     """
+    names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             texts = [t.decode("utf-8", "ignore") for t in _remaining(part, _removed(part, length))]
             known = part.column("text").is_valid()
             left = pc.if_else(known, pa.array(texts, pa.string()), pa.scalar(None, pa.string()))
-            yield pa.RecordBatch.from_arrays([left if c == "text" else part.column(c) for c in docs.columns], docs.columns)
+            yield pa.RecordBatch.from_arrays([left if c == "text" else part.column(c) for c in names], names)
 
     return _with_spans(docs, length).mapInArrow(run, docs.schema)
