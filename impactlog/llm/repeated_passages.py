@@ -27,12 +27,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from impactlog.llm.tables import materialise, small_side
+from impactlog.llm.tables import BROADCAST_ROWS, materialise
 from impactlog.llm.texts import RollingHash, Slice, mix, slices
 
 ANCHOR = 32
-#: Starts per interval after each cut; the last must be 1.
-CUTS = (12, 1)
+#: Starts per interval after the first cut; the second leaves single starts.
+BAND = 12
 
 _INTERVAL = "doc_id long, first int, last int, anchor int, core long, extent long"
 _NAMES = ["doc_id", "first", "last", "anchor", "core", "extent"]
@@ -111,8 +111,16 @@ def _cut(open_rows: DataFrame, docs: DataFrame, size: int, length: int) -> DataF
             core = mix(rolling.of(inner, inner - size + 1 + length) + mix(band.astype(np.uint64)))
             yield _rows(part, row, first, last, anchor, core, _extent(rolling, first, last, anchor, length))
 
-    per_doc = open_rows.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("open"))
-    return docs.join(small_side(per_doc, 200_000), "doc_id").select("doc_id", "text", "open").mapInArrow(run, _INTERVAL)
+    open_rows = _per_document(open_rows, "open", "first", "last", "anchor")
+    return docs.join(open_rows, "doc_id").select("doc_id", "text", "open").mapInArrow(run, _INTERVAL)
+
+
+def _per_document(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+    """One list of places per document, marked for broadcast if all lists together are small."""
+    rows = materialise(rows.select("doc_id", *columns), f"passage-{name}")
+    small = rows.count() <= BROADCAST_ROWS
+    lists = rows.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias(name))
+    return F.broadcast(lists) if small else lists
 
 
 def _decide(intervals: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -135,18 +143,19 @@ def repeated_starts(docs: DataFrame, length: int = 400) -> DataFrame:
 
     intervals = materialise(docs.mapInArrow(run, _INTERVAL), "passage-intervals")
     repeated, open_rows = _decide(intervals)
-    for size in CUTS:
-        intervals = materialise(_cut(open_rows, docs, size, length), "passage-intervals")
-        more, open_rows = _decide(intervals)
-        repeated = repeated.unionByName(more)
-    return repeated
+    intervals = materialise(_cut(open_rows, docs, BAND, length), "passage-intervals")
+    more, open_rows = _decide(intervals)
+    # A single start has its whole string as core, so counting the cores decides it.
+    single = materialise(_cut(open_rows, docs, 1, length).select("doc_id", "first", "last", "core"), "passage-starts")
+    again = single.groupBy("core").agg(F.count("*").alias("times")).where("times > 1").select("core")
+    last = single.join(again, "core", "left_semi").select("doc_id", "first", "last")
+    return repeated.unionByName(more).unionByName(last)
 
 
 def _with_spans(docs: DataFrame, length: int) -> DataFrame:
     """``docs`` with the repeated starts of each text as a list column ``spans``."""
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    spans = repeated_starts(ids, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    return docs.join(small_side(spans, 200_000), "doc_id", "left")
+    return docs.join(_per_document(repeated_starts(ids, length), "spans", "first", "last"), "doc_id", "left")
 
 
 def _removed(part: Slice, length: int) -> np.ndarray:
