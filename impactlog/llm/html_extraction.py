@@ -79,7 +79,15 @@ class Node:
 
     @property
     def own_text(self) -> str:
-        return _SPACE.sub(" ", " ".join(p for p in self.parts if isinstance(p, str))).strip()
+        """The text of a block without that of blocks inside it; inline elements have none of their own."""
+        return "" if self.tag in INLINE else _SPACE.sub(" ", "".join(self._runs())).strip()
+
+    def _runs(self) -> Iterator[str]:
+        for part in self.parts:
+            if isinstance(part, str):
+                yield part
+            elif part.tag in INLINE and not part.aside:
+                yield from part._runs()
 
 
 def parse(page: str) -> Node:
@@ -191,19 +199,20 @@ def main_text(page: str, model: str | None = None, template: frozenset[int] = fr
         constant = {id(b) for a, b in match(_model(model), root)[1] if a.number in template and a.own_text == b.own_text}
     blocks: list[list[str]] = [[]]
 
-    def walk(node: Node, inside: bool) -> None:
+    def walk(node: Node, inside: bool, fixed: bool = False) -> None:
         if node.aside:
             return
         inside = inside or node.tag in ("article", "main")
         block = node.tag not in INLINE
+        fixed = id(node) in constant if block else fixed
         if block:
             blocks.append([])
         elif node.tag in ("br", "td", "th"):
             blocks[-1].append(" ")
         for part in node.parts:
             if isinstance(part, Node):
-                walk(part, inside)
-            elif inside and id(node) not in constant:
+                walk(part, inside, fixed)
+            elif inside and not fixed:
                 blocks[-1].append(part)
         if block:
             blocks.append([])
