@@ -25,11 +25,11 @@ KINEMATIC_FIELDS = EVENT_FIELDS[3:]
 # ASCII white space removed around a token before it is read as a number.
 _SPACE_CHARS = " \t\r\n\x0b\x0c"
 # A decimal number with optional sign, fraction and exponent, and the spelled-out
-# special values (any case).
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NAN = r"^[+-]?nan$"
-_POS_INF = r"^[+]?inf(inity)?$"
-_NEG_INF = r"^-inf(inity)?$"
+# special values (any case).  ``\z`` is the very end: ``$`` would also match before a line separator.
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_NAN = r"^[+-]?nan\z"
+_POS_INF = r"^[+]?inf(inity)?\z"
+_NEG_INF = r"^-inf(inity)?\z"
 
 
 def tokens(line: Column | str) -> Column:
@@ -56,7 +56,7 @@ def number_from_trimmed(t: Column) -> Column:
     """
     low = F.lower(t)
     return (
-        F.when(t.rlike(_DECIMAL), t.cast("double"))
+        F.when(t.rlike(_DECIMAL), t.try_cast("double"))
         .when(low.rlike(_NAN), F.lit(float("nan")))
         .when(low.rlike(_POS_INF), F.lit(float("inf")))
         .when(low.rlike(_NEG_INF), F.lit(float("-inf")))

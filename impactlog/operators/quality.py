@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,8 +52,8 @@ def rank_segment_coverage(log_files: DataFrame) -> DataFrame:
     )
 
 
-def bad_lines(events: DataFrame) -> DataFrame:
-    """(path, line_no, line, reason) of event lines that are not valid events.
+def bad_lines(events: DataFrame, source: Sequence[str] = ("path",)) -> DataFrame:
+    """(*source, line_no, line, reason) of event lines that are not valid events.
 
     reason: 'blank' for white space only, else 'bad_id' when an id is
     missing, else 'bad_time'.
@@ -62,7 +64,7 @@ def bad_lines(events: DataFrame) -> DataFrame:
         .when(F.col("p1").isNull() | F.col("p2").isNull(), F.lit("bad_id"))
         .otherwise(F.lit("bad_time"))
     )
-    return events.where(~valid).select("path", "line_no", "line", reason.alias("reason"))
+    return events.where(~valid).select(*source, "line_no", "line", reason.alias("reason"))
 
 
 def out_of_order_events(valid: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:

@@ -1,22 +1,20 @@
 """Incremental loads: merge deliveries as they land, so reruns and restarts converge.
 
-The events store is merge-on-read.  Each merged batch of deliveries appends
-its parsed lines under ``lines/batch=<key>`` and then its deliveries to a
-log; the events table is the view that keeps, per path, only the lines of
-the newest delivery in the log.  A delivery that is merged again is skipped
-(anti-join with the log), and a batch's key is a hash of its file ids, so a
-batch replayed after a stop finds its lines written and only completes its
-log entry: nothing is lost or doubled.
-
-The gaps table is kept the same way: after each batch only the pairs whose
-events changed (in the new deliveries or in the ones they supersede) are
-recomputed and written under ``gaps/seq=<n>``; the table holds, per pair,
-the gaps of the latest batch that touched it.
+The events store holds parsed lines and a log of merged deliveries, both as tables of
+complete parts (``sources/parts.py``).  The events table is the view that keeps, per path,
+only the lines of the newest delivery in the log.  Lines are written before their
+deliveries are logged: a stop in between leaves lines that the view ignores, and the next
+run writes and logs them again.  A delivery in the log is never merged twice.
+
+The gaps table is kept the same way.  A refresh recomputes the pairs whose events changed,
+in deliveries not refreshed before or in those that they supersede, and writes them as a
+new version; only then are the deliveries recorded as refreshed, so a stopped refresh is
+done again.  The table holds, per pair, the gaps of its latest version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impactlog.functions.parse import EVENT_FIELDS
@@ -24,114 +22,108 @@ from impactlog.operators.events import PAIR, parse_events, valid_events, with_ov
 from impactlog.operators.gaps import gaps
 from impactlog.operators.sequence import DEFAULT_ROWS_PER_TASK
 from impactlog.session import fresh_folder
-from impactlog.sources.deliveries import dedupe_lines
+from impactlog.sources.deliveries import current_file_ids, dedupe_lines
+from impactlog.sources.parts import add_part, listed_parts, read_parts
 from impactlog.sources.tables import LogTables
 
-_LOG_COLUMNS = ["file_id", "path", "opened_at", "batch"]
+_DELIVERIES = "file_id long, path string, opened_at timestamp"
+_LINES = "path string, file_id long, line_no long, " + ", ".join(f"{f} double" for f in EVENT_FIELDS)
+_GAPS = "p1 double, p2 double, event_index long, delta_t double, version long"
 
 
-def landing_batches(log_files: DataFrame) -> DataFrame:
-    """Deliveries numbered by landing day (``seq`` from 0), deliveries with no landing last."""
-    day = F.to_date(F.timestamp_micros(F.unix_micros("landed_at")))
-    days = log_files.select(day.alias("_day")).distinct()
-    # One row per landing day: a small, bounded window.
-    numbered = days.withColumn("seq", F.row_number().over(Window.orderBy(F.col("_day").asc_nulls_last())) - 1)
-    return log_files.withColumn("_day", day).join(numbered, "_day", "left").drop("_day")
+def landing_batches(log_files: DataFrame, batches: int) -> list[DataFrame]:
+    """The deliveries cut into ``batches`` by landing time; those that never landed come last."""
+    landed = log_files.withColumn("_at", F.unix_micros(F.col("landed_at").cast("timestamp")))
+    cuts = [i / batches for i in range(1, batches)]
+    bounds = landed.approxQuantile("_at", cuts, 0.01) if cuts else []
+    number = F.coalesce(sum((F.col("_at") > b).cast("int") for b in bounds) if bounds else F.lit(0), F.lit(batches - 1))
+    landed = landed.withColumn("_batch", number)
+    return [landed.where(F.col("_batch") == i).drop("_at", "_batch") for i in range(batches)]
 
 
-def _log(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{store}/deliveries")
-    except Exception:
-        return None
+def merged_deliveries(spark: SparkSession, store: str) -> DataFrame:
+    """(file_id, path, opened_at) of every delivery merged into the store."""
+    return read_parts(spark, f"{store}/deliveries", _DELIVERIES)
 
 
 def events_view(spark: SparkSession, store: str) -> DataFrame:
     """The events table: each path's newest merged delivery, once per line_no, parsed."""
-    log = spark.read.parquet(f"{store}/deliveries")
-    cur = log.groupBy("path").agg(F.max(F.struct("opened_at", "file_id")).alias("_m")).select(
-        "path", F.col("_m.file_id").alias("file_id")
-    )
-    lines = spark.read.parquet(f"{store}/lines").drop("batch")
+    current = current_file_ids(merged_deliveries(spark, store))
     return (
-        lines.join(cur, ["path", "file_id"], "left_semi")
+        read_parts(spark, f"{store}/lines", _LINES)
+        .join(current, ["path", "file_id"], "left_semi")
         .dropDuplicates(["file_id", "line_no"])
         .select("path", "line_no", "file_id", *EVENT_FIELDS)
     )
 
 
-def merge_deliveries(spark: SparkSession, store: str, deliveries: DataFrame, log_lines: DataFrame) -> DataFrame | None:
-    """Merges one batch of deliveries into the store; returns the newly merged deliveries.
-
-    Returns None when every delivery of the batch was merged before.
-    """
-    log = _log(spark, store)
-    new = deliveries.select("file_id", "path", "opened_at")
-    if log is not None:
-        new = new.join(log.select("file_id"), "file_id", "left_anti")
-    new = new.dropDuplicates(["file_id"])
-    key_row = new.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("file_id")).alias("k")).collect()[0]
-    if key_row["n"] == 0:
-        return None
-    key = f"{key_row['k'] & 0xFFFFFFFFFFFFFFFF:016x}-{key_row['n']}"
-    lines = dedupe_lines(log_lines.join(new.select("file_id"), "file_id", "left_semi").where(F.col("line_no") > 1))
-    parsed = parse_events(lines.join(new.select("file_id", "path"), "file_id"))
-    parsed.select("path", "file_id", "line_no", *EVENT_FIELDS).write.mode("ignore").parquet(
-        f"{store}/lines/batch={key}"
+def merge_deliveries(spark: SparkSession, store: str, deliveries: DataFrame, log_lines: DataFrame) -> None:
+    """Merge those of ``deliveries`` that the store does not hold yet, in one pass over the lines."""
+    new = (
+        deliveries.select("file_id", "path", F.col("opened_at").cast("timestamp").alias("opened_at"))
+        .join(merged_deliveries(spark, store).select("file_id"), "file_id", "left_anti")
+        .dropDuplicates(["file_id"])
     )
-    new.withColumn("batch", F.lit(key)).select(*_LOG_COLUMNS).write.mode("append").parquet(f"{store}/deliveries")
-    return new
+    if new.isEmpty():
+        return
+    lines = dedupe_lines(log_lines.where(F.col("line_no") > 1).join(new.select("file_id"), "file_id", "left_semi"))
+    parsed = parse_events(lines.join(new.select("file_id", "path"), "file_id"))
+    version = len(listed_parts(spark, f"{store}/deliveries"))
+    add_part(parsed.select("path", "file_id", "line_no", *EVENT_FIELDS), f"{store}/lines", version)
+    add_part(new.select("file_id", "path", "opened_at"), f"{store}/deliveries", version)
 
 
-def incremental_event_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Merges all deliveries batch by batch in landing order and returns the events table."""
+def incremental_event_load(spark: SparkSession, data_dir: str, store: str | None = None, batches: int = 3) -> DataFrame:
+    """Merge all deliveries in landing order and return the events table."""
     store = store or fresh_folder(spark, "event-store")
     t = LogTables.load(spark, data_dir)
-    batched = landing_batches(t.log_files)
-    # One entry per landing day: the loop runs once per batch, each a Spark job.
-    seqs = [r["seq"] for r in batched.select("seq").distinct().orderBy("seq").collect()]
-    for s in seqs:
-        merge_deliveries(spark, store, batched.where(F.col("seq") == s), t.log_lines)
+    for batch in landing_batches(t.log_files, batches):
+        merge_deliveries(spark, store, batch, t.log_lines)
     return events_view(spark, store)
 
 
-def incremental_pair_gaps(spark: SparkSession, data_dir: str, store: str | None = None,
-                          rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """Keeps the all-pair gaps table current batch by batch; returns the final table."""
+def incremental_pair_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    batches: int = 3,
+) -> DataFrame:
+    """Keep the all-pair gaps table current batch by batch; returns the final table."""
     store = store or fresh_folder(spark, "gap-store")
     t = LogTables.load(spark, data_dir)
-    batched = landing_batches(t.log_files)
-    seqs = [r["seq"] for r in batched.select("seq").distinct().orderBy("seq").collect()]
-    for s in seqs:
-        before = _log(spark, store)
-        new = merge_deliveries(spark, store, batched.where(F.col("seq") == s), t.log_lines)
-        if new is None:
-            continue
-        refresh_gaps(spark, store, new, before, s, rows_per_task)
+    for batch in landing_batches(t.log_files, batches):
+        merge_deliveries(spark, store, batch, t.log_lines)
+        refresh_gaps(spark, store, rows_per_task)
     return gaps_view(spark, store)
 
 
-def refresh_gaps(spark: SparkSession, store: str, new: DataFrame, before: DataFrame | None, seq: int,
-                 rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> None:
-    """Recomputes the gaps of pairs touched by newly merged deliveries."""
-    lines = spark.read.parquet(f"{store}/lines")
-    touched_files = new.select("file_id")
-    if before is not None:
-        # Deliveries of the same paths merged earlier: their pairs may lose events.
-        touched_files = touched_files.unionByName(
-            before.join(new.select("path"), "path", "left_semi").select("file_id")
-        )
-    touched = valid_events(lines.join(touched_files, "file_id", "left_semi")).select(*PAIR).distinct()
+def refresh_gaps(spark: SparkSession, store: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> None:
+    """Recompute the gaps of pairs touched by merged deliveries that no refresh has covered."""
+    merged = merged_deliveries(spark, store)
+    done = read_parts(spark, f"{store}/refreshed", "file_id long")
+    pending = merged.join(done, "file_id", "left_anti")
+    if pending.isEmpty():
+        return
+    # Earlier deliveries of the same paths count too: their pairs may lose events.
+    files = merged.join(pending.select("path").distinct(), "path", "left_semi").select("file_id")
+    lines = read_parts(spark, f"{store}/lines", _LINES)
+    touched = valid_events(lines.join(files, "file_id", "left_semi")).select(*PAIR).distinct()
     events = valid_events(events_view(spark, store)).join(touched, PAIR, "left_semi")
-    g = gaps(with_overlap(events), rows_per_task).select(*PAIR, "event_index", "delta_t")
-    g.write.mode("ignore").parquet(f"{store}/gaps/seq={seq}")
-    touched.write.mode("ignore").parquet(f"{store}/touched/seq={seq}")
+    fresh = gaps(with_overlap(events), rows_per_task).select(*PAIR, F.col("event_index").cast("long"), "delta_t")
+    # A row without index marks a touched pair, so that a pair that lost all its gaps loses them here.
+    marks = touched.select(*PAIR, F.lit(None).cast("long").alias("event_index"), F.lit(None).cast("double").alias("delta_t"))
+    version = len(listed_parts(spark, f"{store}/gaps"))
+    add_part(fresh.unionByName(marks).withColumn("version", F.lit(version).cast("long")), f"{store}/gaps", version)
+    add_part(pending.select("file_id"), f"{store}/refreshed", version)
 
 
 def gaps_view(spark: SparkSession, store: str) -> DataFrame:
-    """Per pair, the gaps written by the latest batch that touched it."""
-    touched = spark.read.parquet(f"{store}/touched")
-    latest = touched.groupBy(*PAIR).agg(F.max("seq").alias("seq"))
-    return spark.read.parquet(f"{store}/gaps").join(latest, [*PAIR, "seq"]).select(
-        *PAIR, "event_index", "delta_t"
+    """Per pair, the gaps written by the latest refresh that touched it."""
+    versions = read_parts(spark, f"{store}/gaps", _GAPS)
+    latest = versions.where("event_index is null").groupBy(*PAIR).agg(F.max("version").alias("version"))
+    return (
+        versions.where("event_index is not null")
+        .join(latest, [*PAIR, "version"], "left_semi")
+        .select(*PAIR, "event_index", "delta_t")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from impactlog.functions.parse import EVENT_FIELDS
 from impactlog.functions.geometry import KINEMATIC_FIELDS
 from impactlog.operators import approx, gaps as G, graph, kinematics, pairs as P, particles as Q, quality, timeline
-from impactlog.operators.events import core_events, overlap_flags as _overlap_flags, particle_hits
+from impactlog.operators.events import core_events, overlap_flags as _overlap_flags, particle_hits, valid_events
 from impactlog.operators.numbering import number_lines
 from impactlog.operators.sequence import DEFAULT_ROWS_PER_TASK
 from impactlog.operators.watch import normalize_pair_watch as _normalize
@@ -92,8 +92,6 @@ def out_of_order_events(spark: SparkSession, data_dir: str, rows_per_task: int =
 
 def radius_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    from impactlog.operators.events import valid_events
-
     return quality.radius_conflicts(valid_events(events(t, ["p1", "p2", "time", "p1r", "p2r"])))
 
 
@@ -118,10 +116,13 @@ def bad_line_quarantine_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bad_line_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Writes the quarantine table (Parquet) and returns it read back."""
+    """Writes ``out/quarantine`` and, with the valid lines, ``out/events``; returns the quarantine read back."""
     out = out or fresh_folder(spark, "quarantine")
-    bad_line_quarantine_view(spark, data_dir).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    parsed = events(tables(spark, data_dir), ["p1", "p2", "time"])
+    quality.bad_lines(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    valid = valid_events(parsed).select("path", "line_no", "p1", "p2", "time")
+    valid.write.mode("errorifexists").parquet(f"{out}/events")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 # --- typed events ---------------------------------------------------------------------
@@ -182,8 +183,6 @@ def top_pairs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 
 def _kinematic_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    from impactlog.operators.events import valid_events
-
     return valid_events(events(tables(spark, data_dir), ["p1", "p2", "time", *KINEMATIC_FIELDS]))
 
 

@@ -1,19 +1,18 @@
 """Structured Streaming jobs that keep tables current while log lines land.
 
-Lines are read as a file stream from the landing folder; the delivery manifest
-is a static lookup that names each path's current delivery, so lines of a
-superseded delivery never count, whatever order they arrive in.  The loader's
-repeated rows are dropped by a stateful de-duplication on (file_id, line_no),
-applied after superseded deliveries are filtered out so that its state holds
-current lines only.  Aggregates run in update mode, their state held in the
-checkpoint; each micro-batch writes only the keys it changed, as a new version
-folder, and the table read back takes each key's row from its latest version.
-A restart from the checkpoint resumes without counting anything twice.  Row
-outputs (events, quarantine) use the exactly-once Parquet file sink.
-
-For large inputs use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``): the de-duplication state
-holds one key per landed line.
+Lines are read as a file stream from the landing folder.  What is stored is kept per
+delivery: which delivery of a path is current is decided when the table is read, from the
+manifest as it is then.  So a redelivery retracts the lines it supersedes, and lines that
+land before their manifest row count as soon as it is there.
+
+Aggregates run in update mode, their state held in the checkpoint; each micro-batch adds
+only the keys it changed as a complete part (``sources/parts.py``), and the table read back
+takes each key's latest version.  A restart from the checkpoint resumes without counting
+anything twice, and a batch stopped half-way is written anew.  The loader's repeated rows
+are dropped by a stateful de-duplication on (file_id, line_no), which holds one key per
+landed line: for large inputs use the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``).  Row outputs (events, quarantine) use the
+exactly-once Parquet file sink and are de-duplicated when read.
 """
 
 from __future__ import annotations
@@ -22,45 +21,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impactlog.functions.parse import EVENT_FIELDS, is_valid_event
-from impactlog.operators.events import parse_events, particle_hits
+from impactlog.operators.events import parse_events
 from impactlog.operators.quality import bad_lines
 from impactlog.session import fresh_folder
-from impactlog.sources.deliveries import current_deliveries
+from impactlog.sources.deliveries import current_file_ids
+from impactlog.sources.parts import add_part, read_parts
 from impactlog.sources.tables import read_table
 
 
 def table_stream(spark: SparkSession, landing_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files ``<name>*.parquet`` of a landing folder as a stream, schema taken from the first file."""
+    """Files or folders ``<name>*.parquet`` of a landing folder as a stream, with the schema of ``<name>.parquet``."""
     schema = read_table(spark, landing_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{name}*.parquet")
 
 
-def current_event_stream(lines: DataFrame, log_files: DataFrame) -> DataFrame:
-    """Event lines (line 1 skipped) of current deliveries, repeats dropped, as a stream."""
-    cur = current_deliveries(log_files).select("file_id", "path")
-    return (
-        lines.where(F.col("line_no") > 1)
-        .join(cur, "file_id")
-        .dropDuplicates(["file_id", "line_no"])
-        .select("path", "file_id", "line_no", "line")
-    )
+def event_line_stream(lines: DataFrame) -> DataFrame:
+    """Event lines (line 1 skipped) of all deliveries as a stream."""
+    return lines.where(F.col("line_no") > 1).select("file_id", "line_no", "line")
 
 
 def run_update(result: DataFrame, keys: list[str], out: str, checkpoint: str) -> DataFrame:
     """Runs a streaming aggregate over all available input and returns its current table.
 
-    Each micro-batch writes the rows of the keys it changed to
-    ``out/batch=<id>`` (a replayed batch finds its folder written and leaves
-    it), so the output written grows with the changes, not with the table.
-    The table read back holds, per key, the row of the latest batch: one
-    partial aggregate over the versions.
+    The output written grows with the changes, not with the table.  The table read back
+    holds, per key, the row of the latest batch: one partial aggregate over the versions.
     """
+    versioned = result.withColumn("_batch", F.lit(0).cast("long"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("ignore").parquet(f"{out}/batch={batch_id}")
+        add_part(batch.withColumn("_batch", F.lit(batch_id).cast("long")), out, batch_id)
 
     q = (
         result.writeStream.outputMode("update")
@@ -71,8 +63,8 @@ def run_update(result: DataFrame, keys: list[str], out: str, checkpoint: str) ->
     )
     q.awaitTermination()
     values = [c for c in result.columns if c not in keys]
-    versions = result.sparkSession.read.parquet(out)
-    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
+    versions = read_parts(result.sparkSession, out, versioned.schema)
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
@@ -91,8 +83,18 @@ def run_append(rows: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
 
 def _events(spark, data_dir, fields, max_files_per_trigger):
-    lines = table_stream(spark, data_dir, "log_lines", max_files_per_trigger)
-    return parse_events(current_event_stream(lines, read_table(spark, data_dir, "log_files")), fields)
+    return parse_events(event_line_stream(table_stream(spark, data_dir, "log_lines", max_files_per_trigger)), fields)
+
+
+def _valid_once(spark, data_dir, max_files_per_trigger):
+    """Valid events of all deliveries as a stream, the loader's repeats dropped."""
+    events = _events(spark, data_dir, ["p1", "p2", "time"], max_files_per_trigger)
+    return events.dropDuplicates(["file_id", "line_no"]).where(is_valid_event())
+
+
+def _current(rows, data_dir):
+    """Those of ``rows`` that belong to a current delivery by today's manifest, with their path."""
+    return rows.join(current_file_ids(read_table(rows.sparkSession, data_dir, "log_files")), "file_id")
 
 
 def _folders(spark, name, out, checkpoint):
@@ -104,32 +106,37 @@ def streaming_pair_counts(spark: SparkSession, data_dir: str, out: str | None =
                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """(p1, p2, n_events, first_time, last_time) kept current as lines stream in."""
     out, checkpoint = _folders(spark, "stream-pair-counts", out, checkpoint)
-    ev = _events(spark, data_dir, ["p1", "p2", "time"], max_files_per_trigger).where(is_valid_event())
-    agg = ev.groupBy("p1", "p2").agg(
+    ev = _valid_once(spark, data_dir, max_files_per_trigger)
+    agg = ev.groupBy("file_id", "p1", "p2").agg(
         F.count(F.lit(1)).alias("n_events"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
     )
-    return run_update(agg, ["p1", "p2"], out, checkpoint)
+    return _current(run_update(agg, ["file_id", "p1", "p2"], out, checkpoint), data_dir).groupBy("p1", "p2").agg(
+        F.sum("n_events").alias("n_events"), F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+    )
 
 
 def streaming_time_bins(spark: SparkSession, data_dir: str, width: float = 1.0, out: str | None = None,
                         checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """(bin_start, n_events) in fixed left-closed bins of simulated time."""
     out, checkpoint = _folders(spark, "stream-time-bins", out, checkpoint)
-    ev = _events(spark, data_dir, ["p1", "p2", "time"], max_files_per_trigger).where(is_valid_event())
+    ev = _valid_once(spark, data_dir, max_files_per_trigger)
     start = (F.floor(F.col("time") / F.lit(width)) * F.lit(width)).cast("double")
-    agg = ev.groupBy(start.alias("bin_start")).agg(F.count(F.lit(1)).alias("n_events"))
-    return run_update(agg, ["bin_start"], out, checkpoint)
+    agg = ev.groupBy("file_id", start.alias("bin_start")).agg(F.count(F.lit(1)).alias("n_events"))
+    bins = _current(run_update(agg, ["file_id", "bin_start"], out, checkpoint), data_dir)
+    return bins.groupBy("bin_start").agg(F.sum("n_events").alias("n_events"))
 
 
 def streaming_first_seen(spark: SparkSession, data_dir: str, out: str | None = None,
                          checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """(particle, first_time, n_hits) as the unique-particle curve grows."""
     out, checkpoint = _folders(spark, "stream-first-seen", out, checkpoint)
-    ev = _events(spark, data_dir, ["p1", "p2", "time"], max_files_per_trigger).where(is_valid_event())
-    agg = particle_hits(ev).groupBy("particle").agg(
+    ev = _valid_once(spark, data_dir, max_files_per_trigger)
+    hits = ev.select("file_id", "time", F.explode(F.array("p1", "p2")).alias("particle"))
+    agg = hits.groupBy("file_id", "particle").agg(
         F.min("time").alias("first_time"), F.count(F.lit(1)).alias("n_hits")
     )
-    return run_update(agg, ["particle"], out, checkpoint)
+    seen = _current(run_update(agg, ["file_id", "particle"], out, checkpoint), data_dir)
+    return seen.groupBy("particle").agg(F.min("first_time").alias("first_time"), F.sum("n_hits").alias("n_hits"))
 
 
 def streaming_quarantine(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -137,15 +144,17 @@ def streaming_quarantine(spark: SparkSession, data_dir: str, out: str | None = N
     """(path, line_no, line, reason) of unusable event lines, appended as they stream in."""
     out, checkpoint = _folders(spark, "stream-quarantine", out, checkpoint)
     ev = _events(spark, data_dir, ["p1", "p2", "time"], max_files_per_trigger)
-    return run_append(bad_lines(ev), out, checkpoint)
+    rejects = run_append(bad_lines(ev, ["file_id"]), out, checkpoint).dropDuplicates(["file_id", "line_no"])
+    return _current(rejects, data_dir).select("path", "line_no", "line", "reason")
 
 
 def streaming_event_ingest(spark: SparkSession, data_dir: str, out: str | None = None,
                            checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """(path, line_no, file_id, 17 fields) of every event line of the newest deliveries."""
     out, checkpoint = _folders(spark, "stream-events", out, checkpoint)
-    ev = _events(spark, data_dir, None, max_files_per_trigger).select("path", "line_no", "file_id", *EVENT_FIELDS)
-    return run_append(ev, out, checkpoint)
+    ev = _events(spark, data_dir, None, max_files_per_trigger).select("line_no", "file_id", *EVENT_FIELDS)
+    stored = run_append(ev, out, checkpoint).dropDuplicates(["file_id", "line_no"])
+    return _current(stored, data_dir).select("path", "line_no", "file_id", *EVENT_FIELDS)
 
 
 def streaming_landing_monitor(spark: SparkSession, data_dir: str, out: str | None = None,
