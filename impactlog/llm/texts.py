@@ -82,6 +82,11 @@ class Slice:
         return self.rows.column(name)
 
 
+def lower_hash(part: Slice) -> RollingHash:
+    """Hashes of substrings of a slice with A to Z in lower case."""
+    return RollingHash(part.data, _LOWER_CODES)
+
+
 @dataclass
 class Words:
     """The words of a slice: byte spans, 64-bit hashes, and the row each belongs to.

@@ -1,7 +1,7 @@
 """Toxicity scores learned from confirmed toxic texts and unlabelled text.
 
 Only positives are trusted: texts not marked toxic may simply not have been reviewed.
-A linear model over the presence of hashed words is trained with the non-negative
+A linear model over the presence of hashed words and word stems is trained with the non-negative
 positive-unlabelled risk: ``prior * loss(toxic as toxic) + max(0, loss(unlabelled as
 clean) - prior * loss(toxic as clean))``.  When the second term falls below zero the
 model has begun to fit the positives hidden in the unlabelled text, and the step goes
@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from impactlog.llm.folds import sample_labels
-from impactlog.llm.texts import LETTERS, Slice, slices, words
+from impactlog.llm.texts import LETTERS, Slice, lower_hash, slices, words
 
-HASH_BITS = 18
+HASH_BITS = 21
+#: The opening of a longer word counts as a word too, so that inflected and joined forms share evidence.
+STEM_BYTES = 5
 
 
 @dataclass
@@ -41,10 +43,12 @@ class ToxicityModel:
 
 
 def present_words(part: Slice, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """(row, hashed word) once for every different word of each text, limited to ``wanted`` hashes."""
+    """(row, hash) once for every different word and word stem of each text, limited to ``wanted`` hashes."""
     found = words(part, LETTERS)
-    word = (found.hashes >> np.uint64(64 - HASH_BITS)).astype(np.int64)
-    row = found.row
+    stems = found.end - found.start > STEM_BYTES
+    opening = lower_hash(part).of(found.start[stems], found.start[stems] + STEM_BYTES)
+    hashes, row = np.concatenate((found.hashes, ~opening)), np.concatenate((found.row, found.row[stems]))
+    word = (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int64)
     if wanted is not None:
         keep = wanted[word]
         word, row = word[keep], row[keep]
@@ -59,6 +63,8 @@ def fit_positive_unlabelled(
     prior: float,
     min_texts: int = 5,
     max_words: int = 2_000,
+    min_lift: float = 3.0,
+    min_errors: float = 8.0,
     epochs: int = 600,
     rate: float = 0.05,
     decay: float = 1e-4,
@@ -66,11 +72,13 @@ def fit_positive_unlabelled(
     """Train on (row, word) presence pairs; ``positive`` marks the confirmed rows, the others are unlabelled.
 
     The ``max_words`` words whose share differs most between positive and other rows,
-    measured in standard errors, get a weight; each must occur in ``min_texts`` rows.
+    measured in standard errors, get a weight if that is over ``min_errors``.  Each must occur in ``min_texts`` rows and be
+    ``min_lift`` times as common in one kind as in the other, so that the many faint
+    differences between ordinary words cannot add up in a long text.
     """
     size = 1 << HASH_BITS
     n_pos, n_un = int(positive.sum()), int((~positive).sum())
-    weights = np.zeros(size)
+    weights = np.zeros(size, np.float32)
     if not n_pos:
         return ToxicityModel(weights, -50.0)
     if not n_un:
@@ -80,8 +88,10 @@ def fit_positive_unlabelled(
     share = (in_pos + in_un) / (n_pos + n_un)
     error = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n_pos + 1 / n_un))
     strength = np.where(in_pos + in_un >= min_texts, np.abs(in_pos / n_pos - in_un / n_un) / error, 0)
+    pos_share, un_share = (in_pos + 0.1) / n_pos, (in_un + 0.1) / n_un
+    strength[np.maximum(pos_share / un_share, un_share / pos_share) < min_lift] = 0
     chosen = np.argsort(-strength, kind="stable")[:max_words]
-    chosen = chosen[strength[chosen] > 4]
+    chosen = chosen[strength[chosen] > min_errors]
     slot = np.full(size, -1)
     slot[chosen] = np.arange(len(chosen))
     keep = slot[word] >= 0
