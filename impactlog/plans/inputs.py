@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from impactlog.operators.events import parse_events, valid_events, with_overlap
-from impactlog.sources.deliveries import event_lines
+from impactlog.functions.parse import EVENT_FIELDS
+from impactlog.sources.deliveries import current_file_ids
 from impactlog.sources.tables import LogTables
 
 
@@ -13,9 +14,15 @@ def tables(spark: SparkSession, data_dir: str) -> LogTables:
     return LogTables.load(spark, data_dir)
 
 
-def events(t: LogTables, fields: list[str] | None = None) -> DataFrame:
-    """Typed event lines of the current deliveries (line 1 skipped), unvalidated; keeps ``line``."""
-    return parse_events(event_lines(t.log_files, t.log_lines), fields)
+def events(t: LogTables, fields: list[str] | None = None, with_line: bool = False) -> DataFrame:
+    """Typed event lines of the current deliveries (line 1 skipped), unvalidated.
+
+    Lines are parsed where they are read, and the loader's repeated rows collapse on the
+    parsed numbers, so that the raw text is not shuffled unless ``with_line`` keeps it.
+    """
+    current = t.log_lines.where("line_no > 1").join(current_file_ids(t.log_files), "file_id")
+    kept = ["path", "file_id", "line_no", *["line"] * with_line, *(fields or EVENT_FIELDS)]
+    return parse_events(current.select("path", "file_id", "line_no", "line"), fields).select(*kept).distinct()
 
 
 def valid(t: LogTables, overlap: bool = False) -> DataFrame:

@@ -112,13 +112,13 @@ def events_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_line_quarantine_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable event lines with a reason, not persisted."""
-    return quality.bad_lines(events(tables(spark, data_dir), ["p1", "p2", "time"]))
+    return quality.bad_lines(events(tables(spark, data_dir), ["p1", "p2", "time"], with_line=True))
 
 
 def bad_line_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Writes ``out/quarantine`` and, with the valid lines, ``out/events``; returns the quarantine read back."""
     out = out or fresh_folder(spark, "quarantine")
-    parsed = events(tables(spark, data_dir), ["p1", "p2", "time"])
+    parsed = events(tables(spark, data_dir), ["p1", "p2", "time"], with_line=True)
     quality.bad_lines(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
     valid = valid_events(parsed).select("path", "line_no", "p1", "p2", "time")
     valid.write.mode("errorifexists").parquet(f"{out}/events")
