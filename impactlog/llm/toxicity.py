@@ -56,6 +56,35 @@ def present_words(part: Slice, wanted: np.ndarray | None = None) -> tuple[np.nda
     return both >> HASH_BITS, both & ((1 << HASH_BITS) - 1)
 
 
+def _descend(
+    row: np.ndarray,
+    column: np.ndarray,
+    size: int,
+    positive: np.ndarray,
+    prior: float,
+    epochs: int,
+    rate: float,
+    decay: float,
+) -> tuple[np.ndarray, float]:
+    """Weights and intercept that minimise the non-negative risk, by adaptive gradient steps."""
+    n_pos, n_un = int(positive.sum()), int((~positive).sum())
+    w, b = np.zeros(size), 0.0
+    m, v = np.zeros(size + 1), np.zeros(size + 1)
+    for step in range(1, epochs + 1):
+        z = np.bincount(row, w[column], len(positive)) + b
+        p = 1 / (1 + np.exp(-np.clip(z, -50, 50)))
+        as_clean = np.logaddexp(0, z)
+        rest = as_clean[~positive].mean() - prior * as_clean[positive].mean()
+        as_toxic = np.where(positive, prior * (p - 1) / n_pos, 0)
+        other = np.where(positive, -prior * p / n_pos, p / n_un)
+        slope = as_toxic + other if rest >= 0 else -other
+        grad = np.append(np.bincount(column, slope[row], size) + decay * w, slope.sum())
+        m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
+        move = rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+        w, b = w - move[:-1], b - move[-1]
+    return w, float(b)
+
+
 def fit_positive_unlabelled(
     row: np.ndarray,
     word: np.ndarray,
@@ -65,6 +94,7 @@ def fit_positive_unlabelled(
     max_words: int = 2_000,
     min_lift: float = 3.0,
     min_errors: float = 8.0,
+    min_weight: float = 0.7,
     epochs: int = 600,
     rate: float = 0.05,
     decay: float = 1e-4,
@@ -92,26 +122,15 @@ def fit_positive_unlabelled(
     strength[np.maximum(pos_share / un_share, un_share / pos_share) < min_lift] = 0
     chosen = np.argsort(-strength, kind="stable")[:max_words]
     chosen = chosen[strength[chosen] > min_errors]
-    slot = np.full(size, -1)
-    slot[chosen] = np.arange(len(chosen))
-    keep = slot[word] >= 0
-    row, column = row[keep], slot[word[keep]]
-    w, b = np.zeros(len(chosen)), 0.0
-    m, v = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
-    for step in range(1, epochs + 1):
-        z = np.bincount(row, w[column], len(positive)) + b
-        p = 1 / (1 + np.exp(-np.clip(z, -50, 50)))
-        as_clean = np.logaddexp(0, z)
-        rest = as_clean[~positive].mean() - prior * as_clean[positive].mean()
-        as_toxic = np.where(positive, prior * (p - 1) / n_pos, 0)
-        other = np.where(positive, -prior * p / n_pos, p / n_un)
-        slope = as_toxic + other if rest >= 0 else -other
-        grad = np.append(np.bincount(column, slope[row], len(chosen)) + decay * w, slope.sum())
-        m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
-        move = rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-        w, b = w - move[:-1], b - move[-1]
+    # Words left with faint weights are dropped before the second fit: many of them in a long text would add up.
+    for faint in (min_weight, 0.0):
+        slot = np.full(size, -1)
+        slot[chosen] = np.arange(len(chosen))
+        keep = slot[word] >= 0
+        w, b = _descend(row[keep], slot[word[keep]], len(chosen), positive, prior, epochs, rate, decay)
+        chosen, w = chosen[np.abs(w) >= faint], w[np.abs(w) >= faint]
     weights[chosen] = w
-    return ToxicityModel(weights, float(b))
+    return ToxicityModel(weights, b)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None, max_rows: int = 10_000) -> ToxicityModel:
