@@ -16,17 +16,16 @@ from impactlog.operators.events import EVENT_ORDER, PAIR
 from impactlog.operators.sequence import DEFAULT_ROWS_PER_TASK, ordered_neighbours
 
 
-def pair_sequence(events: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK, running=()) -> DataFrame:
+def pair_sequence(events: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Valid events with ``event_index``, ``prev_time``, ``next_time``, ``is_last``, ``group_size``."""
-    seq = ordered_neighbours(
-        events, PAIR, EVENT_ORDER, "time", carry=["time"], rows_per_task=rows_per_task, running=running
-    )
+    seq = ordered_neighbours(events, PAIR, EVENT_ORDER, carry=["time"], rows_per_task=rows_per_task)
     return seq.withColumnRenamed("seq_index", "event_index")
 
 
 def pair_timeline(events: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """(event_index, time, is_overlap, path, line_no) of the pairs present in ``events``."""
-    return pair_sequence(events, rows_per_task).select(
+    needed = events.select(*PAIR, *EVENT_ORDER, "is_overlap")
+    return pair_sequence(needed, rows_per_task).select(
         *PAIR, "event_index", "time", "is_overlap", "path", "line_no"
     )
 
@@ -38,7 +37,7 @@ def gaps(events: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataF
     events gives n - 1 rows; ``group_size`` is n.
     """
     return (
-        pair_sequence(events, rows_per_task)
+        pair_sequence(events.select(*PAIR, *EVENT_ORDER, "is_overlap"), rows_per_task)
         .where(F.col("next_time").isNotNull())
         .select(
             *PAIR,
@@ -127,17 +126,12 @@ def contact_episodes(
     An episode starts at the pair's first event and wherever the time since
     the previous event exceeds ``quiet`` (equal continues).
     """
-    seq = pair_sequence(events, rows_per_task)
-    starts = seq.withColumn(
-        "_start",
-        F.when(
-            F.col("prev_time").isNull() | ((F.col("time") - F.col("prev_time")) > F.lit(quiet)), 1
-        ).otherwise(0),
-    ).drop("prev_time", "next_time", "is_last", "group_size", "event_index")
+    starts = F.col("prev_time").isNull() | (F.col("time") - F.col("prev_time") > quiet)
     numbered = ordered_neighbours(
-        starts, PAIR, EVENT_ORDER, "time", rows_per_task=rows_per_task, running=["_start"]
+        events.select(*PAIR, *EVENT_ORDER, "is_overlap"), PAIR, EVENT_ORDER,
+        carry=["time"], running=starts.cast("int"), rows_per_task=rows_per_task,
     )
-    return numbered.groupBy(*PAIR, (F.col("cum__start") - 1).cast("long").alias("episode_index")).agg(
+    return numbered.groupBy(*PAIR, (F.col("running_sum") - 1).alias("episode_index")).agg(
         F.min("time").alias("start_time"),
         F.max("time").alias("end_time"),
         F.count(F.lit(1)).alias("n_events"),
@@ -151,13 +145,13 @@ def stuck_pairs(events: DataFrame, min_run: int = 5, rows_per_task: int = DEFAUL
     A NULL flag breaks a run.  Runs are numbered by a running count of breaks,
     then measured with a partial aggregate; the earliest longest run is kept.
     """
-    flagged = events.withColumn("_break", F.when(F.col("is_overlap"), 0).otherwise(1))
     numbered = ordered_neighbours(
-        flagged, PAIR, EVENT_ORDER, "time", rows_per_task=rows_per_task, running=["_break"]
+        events.select(*PAIR, *EVENT_ORDER, "is_overlap"), PAIR, EVENT_ORDER,
+        running=F.when(F.col("is_overlap"), 0).otherwise(1), rows_per_task=rows_per_task,
     )
     runs = (
         numbered.where(F.col("is_overlap"))
-        .groupBy(*PAIR, F.col("cum__break").alias("_run"))
+        .groupBy(*PAIR, F.col("running_sum").alias("_run"))
         .agg(F.count(F.lit(1)).alias("_len"), F.min("time").alias("_start"), F.max("time").alias("_end"))
     )
     best = F.max(F.struct("_len", (-F.col("_run")).alias("_neg_run"), "_start", "_end"))

@@ -25,7 +25,7 @@ def path_offsets(lines: DataFrame) -> DataFrame:
 def number_lines(lines: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Adds ``seq``: 1, 2, 3, ... over all rows ordered by path, then line_no."""
     offsets = path_offsets(lines)
-    placed = ordered_neighbours(lines, ["path"], ["line_no"], "line_no", rows_per_task=rows_per_task)
+    placed = ordered_neighbours(lines, ["path"], ["line_no"], rows_per_task=rows_per_task)
     return placed.join(offsets, "path").select(
         (F.col("path_offset") + F.col("seq_index") + 1).cast("long").alias("seq"),
         *lines.columns,

@@ -47,7 +47,7 @@ def distinct_hits(hits: DataFrame) -> DataFrame:
 
 def _placed_distinct(hits: DataFrame, rows_per_task: int) -> DataFrame:
     return ordered_neighbours(
-        distinct_hits(hits), ["particle"], ["time"], "time", rows_per_task=rows_per_task
+        distinct_hits(hits), ["particle"], ["time"], rows_per_task=rows_per_task
     )
 
 

@@ -70,7 +70,7 @@ def bad_lines(events: DataFrame, source: Sequence[str] = ("path",)) -> DataFrame
 def out_of_order_events(valid: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Valid events earlier than the previous valid event of the same file, in line order."""
     seq = ordered_neighbours(
-        valid.select("path", "line_no", "time"), ["path"], ["line_no"], "line_no",
+        valid.select("path", "line_no", "time"), ["path"], ["line_no"],
         carry=["time"], rows_per_task=rows_per_task,
     )
     return seq.where(F.col("time") < F.col("prev_time")).select(

@@ -3,15 +3,14 @@
 Gaps, runs and positions need each row's predecessor and successor inside its
 group (an ordered pair, or a file).  A plain window partitioned by the group
 sends every row of a group to one task, and in collision logs one pair or one
-file can hold a large share of all rows.  Here a group larger than
-``rows_per_task`` is cut into time (or line) buckets of roughly that many
-rows: the window runs per (group, bucket), and a small per-bucket summary
-stitches the buckets back together (running row offsets, last row of the
-previous bucket, first row of the next).
-
-The split groups are found with a partial aggregate; there can be at most
-``N / rows_per_task`` of them and at most twice that many buckets, so both
-tables that are broadcast have a size bound fixed by construction.
+file can hold a large share of all rows.
+
+The rows are written to the shared folder once.  Groups of up to
+``rows_per_task`` rows then take the plain window.  The rows of larger groups
+are range-partitioned on the group and its whole order, ties included, so a
+burst or many rows of one time spread over as many pieces as anything else.
+Windows run per piece, and a table with one row per piece supplies what lies
+beyond its edges.
 """
 
 from __future__ import annotations
@@ -21,109 +20,115 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_TASK = 1 << 20
-
+from impactlog.sources.written import materialise, small_side
 
-def _bucket(position: Column) -> Column:
-    lo, hi, nb = F.col("_lo"), F.col("_hi"), F.col("_nb")
-    split = F.least(F.floor((position - lo) / (hi - lo) * nb).cast("long"), nb - 1)
-    return F.when(nb.isNotNull() & (hi > lo), split).otherwise(F.lit(0).cast("long"))
+DEFAULT_ROWS_PER_TASK = 1 << 20
 
 
 def ordered_neighbours(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    position: str,
     carry: Sequence[str] = (),
+    running: Column | None = None,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    running: Sequence[str] = (),
 ) -> DataFrame:
     """Adds each row's place in its group and its neighbours' values.
 
-    ``order`` must be a total order within a group, and ``position`` a numeric
-    column that never decreases along it (its first key).  Adds ``seq_index``
+    ``order`` must be a total order within a group.  Adds ``seq_index``
     (0-based position in the group), ``is_last``, ``group_size`` and ``prev_<c>`` /
     ``next_<c>`` for every column ``c`` of ``carry`` (NULL at the group's
-    ends), and ``cum_<c>`` for every numeric column of ``running``: its
-    running sum over the group up to and including the row.  Group keys must
-    not be NULL.
+    ends).  ``running`` is a whole-number expression, which may use these columns;
+    ``running_sum`` is its sum over the group up to and including the row.
+    Group keys must not be NULL.
     """
     if rows_per_task < 1:
         raise ValueError("rows_per_task must be positive")
-    keys, order, carry, running = list(keys), list(order), list(carry), list(running)
-    pos = F.col(position)
-
-    big = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
-        .where(F.col("_n") > rows_per_task)
-        .select(*keys, "_lo", "_hi", F.ceil(F.col("_n") / rows_per_task).cast("long").alias("_nb"))
-    )
-    bucketed = (
-        df.join(F.broadcast(big), keys, "left")
-        .withColumn("_b", _bucket(pos))
-        .withColumn("_split", F.col("_nb").isNotNull())
-        .drop("_lo", "_hi", "_nb")
-    )
+    keys, order, carry = list(keys), list(order), list(carry)
+    rows = materialise(df, "ordered-rows")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_total"))
+    large = materialise(sizes.where(F.col("_total") > rows_per_task), "large-groups")
+    n_large = large.agg(F.sum("_total")).first()[0]
+    if not n_large:
+        return _whole_groups(rows, keys, order, carry, running)
+    large = small_side(large)
+    calm = _whole_groups(rows.join(large, keys, "left_anti"), keys, order, carry, running)
+    # Written, so that a row's piece stays the same whenever the table is read.
+    pieces = materialise(ordered_pieces(rows.join(large, keys), [*keys, *order], rows_per_task), "group-pieces")
+    split = _split_groups(pieces, keys, order, carry, running)
+    return calm.unionByName(split.select(calm.columns))
+
+
+def ordered_pieces(rows: DataFrame, order: list[str], size: int) -> DataFrame:
+    """Adds ``_piece``, which never decreases along ``order`` and is shared by ``size`` rows at most."""
+    # Ids rise along a partition in steps of one, and from one partition to the next.
+    place = F.monotonically_increasing_id()
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_piece", place)
+    return ranged.withColumn("_piece", F.col("_piece") - F.col("_piece") % size)
 
-    w = Window.partitionBy(*keys, "_b").orderBy(*order)
-    windowed = bucketed.select(
-        *bucketed.columns,
-        F.row_number().over(w).alias("_rn"),
-        F.lead(F.lit(1)).over(w).isNull().alias("_tail"),
-        F.count(F.lit(1)).over(Window.partitionBy(*keys, "_b")).alias("_bsize"),
-        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry],
-        *[F.lead(c).over(w).alias(f"_lead_{c}") for c in carry],
-        *[
-            F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(f"_rs_{c}")
-            for c in running
-        ],
-    )
 
-    # Bucket edges come from the window output itself (each bucket's first and
-    # last row), so the input is not evaluated a third time.
-    edge = F.struct(
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-        *[F.col(c).alias(f"_c_{c}") for c in carry],
+def _neighbours(rows: DataFrame, groups: list[str], order: list[str], carry: list[str]) -> DataFrame:
+    w = Window.partitionBy(*groups).orderBy(*order)
+    return rows.select(
+        "*",
+        (F.row_number().over(w) - 1).cast("long").alias("seq_index"),
+        F.lead(F.lit(True)).over(w).isNull().alias("is_last"),
+        F.count("*").over(Window.partitionBy(*groups)).alias("group_size"),
+        *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry],
+        *[F.lead(c).over(w).alias(f"next_{c}") for c in carry],
     )
-    ws = Window.partitionBy(*keys).orderBy("_b")
-    summary = (
-        windowed.where(F.col("_split") & ((F.col("_rn") == 1) | F.col("_tail")))
-        .groupBy(*keys, "_b")
-        .agg(
-            F.max("_bsize").alias("_cnt"),
-            F.min(edge).alias("_first"),
-            F.max(edge).alias("_last"),
-            *[F.max(F.when(F.col("_tail"), F.col(f"_rs_{c}"))).alias(f"_s_{c}") for c in running],
-        )
+
+
+def _sum_so_far(value: Column, groups: list[str], order: list[str]) -> Column:
+    w = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(value).over(w)
+
+
+def _whole_groups(
+    rows: DataFrame, keys: list[str], order: list[str], carry: list[str], running: Column | None
+) -> DataFrame:
+    placed = _neighbours(rows, keys, order, carry)
+    return placed if running is None else placed.withColumn("running_sum", _sum_so_far(running, keys, order))
+
+
+def _split_groups(
+    pieces: DataFrame, keys: list[str], order: list[str], carry: list[str], running: Column | None
+) -> DataFrame:
+    """As ``_whole_groups``, for groups cut into ordered pieces numbered by ``_piece``."""
+    piece = [*keys, "_piece"]
+    by_piece = Window.partitionBy(*keys).orderBy("_piece")
+    earlier = by_piece.rowsBetween(Window.unboundedPreceding, -1)
+    edge = F.struct(*order, *[F.col(c).alias(f"_{c}") for c in carry])
+    edges = (
+        pieces.groupBy(*piece)
+        .agg(F.count("*").alias("_n"), F.min(edge).alias("_first"), F.max(edge).alias("_last"))
         .select(
-            *keys,
-            "_b",
-            F.coalesce(
-                F.sum("_cnt").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ).alias("_off"),
-            F.lag("_last").over(ws).alias("_pl"),
-            F.lead("_first").over(ws).alias("_nf"),
-            F.sum("_cnt").over(Window.partitionBy(*keys)).alias("_tot"),
-            *[
-                F.sum(f"_s_{c}").over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_soff_{c}")
-                for c in running
-            ],
+            *piece,
+            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+            F.lag("_last").over(by_piece).alias("_left"),
+            F.lead("_first").over(by_piece).alias("_right"),
         )
     )
-
-    out = windowed.join(F.broadcast(summary), [*keys, "_b"], "left")
-    extra = [
-        (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn") - 1).cast("long").alias("seq_index"),
-        (F.col("_tail") & F.col("_nf").isNull()).alias("is_last"),
-        F.coalesce(F.col("_tot"), F.col("_bsize")).cast("long").alias("group_size"),
-    ]
-    for c in carry:
-        extra.append(F.when(F.col("_rn") == 1, F.col(f"_pl._c_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}"))
-        extra.append(F.when(F.col("_tail"), F.col(f"_nf._c_{c}")).otherwise(F.col(f"_lead_{c}")).alias(f"next_{c}"))
-    for c in running:
-        extra.append(
-            (F.coalesce(F.col(f"_soff_{c}"), F.lit(0)) + F.coalesce(F.col(f"_rs_{c}"), F.lit(0))).alias(f"cum_{c}")
+    opens, closes = F.col("seq_index") == 0, F.col("is_last")
+    placed = (
+        _neighbours(pieces, piece, order, carry)
+        .join(small_side(materialise(edges, "piece-edges")), piece)
+        .withColumns(
+            {
+                "seq_index": F.col("_before") + F.col("seq_index"),
+                "is_last": closes & F.col("_right").isNull(),
+                "group_size": F.col("_total"),
+                **{f"prev_{c}": F.when(opens, F.col(f"_left._{c}")).otherwise(F.col(f"prev_{c}")) for c in carry},
+                **{f"next_{c}": F.when(closes, F.col(f"_right._{c}")).otherwise(F.col(f"next_{c}")) for c in carry},
+            }
         )
-    return out.select(*df.columns, *extra)
+    )
+    if running is None:
+        return placed
+    stepped = materialise(placed.withColumn("_step", running), "piece-steps")
+    sums = stepped.groupBy(*piece).agg(F.sum("_step").alias("_sum"))
+    sums = sums.select(*piece, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_before"))
+    so_far = _sum_so_far(F.col("_step"), piece, order)
+    return stepped.join(small_side(materialise(sums, "piece-sums")), piece).withColumn(
+        "running_sum", F.col("_sum_before") + so_far
+    )

@@ -10,8 +10,9 @@ from impactlog.sources.deliveries import current_file_ids
 from impactlog.sources.tables import LogTables
 
 
-def tables(spark: SparkSession, data_dir: str) -> LogTables:
-    return LogTables.load(spark, data_dir)
+def tables(spark: SparkSession, source: str | LogTables) -> LogTables:
+    """The tables in a folder, or ``source`` itself if it is tables already (text logs, say)."""
+    return source if isinstance(source, LogTables) else LogTables.load(spark, source)
 
 
 def events(t: LogTables, fields: list[str] | None = None, with_line: bool = False) -> DataFrame:

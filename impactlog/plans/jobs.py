@@ -1,7 +1,8 @@
 """One function per analysis, each taking a session and the folder of landed tables.
 
 Every function reads ``log_files`` / ``log_lines`` (and ``pair_watch`` where
-asked) from ``data_dir`` and returns a lazy DataFrame; nothing is collected.
+asked) from ``data_dir``, a folder or ``LogTables`` made of text logs, and returns
+a DataFrame; nothing is collected.
 Functions that must persist a table write it below the shared checkpoint
 folder (``spark.checkpoint.dir``), in a fresh folder per run, and return the
 table read back.

@@ -36,10 +36,11 @@ def write_events_csv(events: DataFrame, out: str, overwrite: bool = False) -> No
     """Writes numbered events as a folder of CSV parts with a header row.
 
     Columns: a 0-based ``row_index`` and the 17 fields; NULL is an empty
-    field.  Fails when ``out`` exists unless ``overwrite`` is asked.  The
-    executors write the parts; nothing passes through the driver.
+    field.  Parts and the rows in them are in file order.  Fails when ``out``
+    exists unless ``overwrite`` is asked.  The executors write the parts;
+    nothing passes through the driver.
     """
-    rows = events.select((F.col("seq") - 1).alias("row_index"), *EVENT_FIELDS)
+    rows = events.select((F.col("seq") - 1).alias("row_index"), *EVENT_FIELDS).orderBy("row_index")
     rows.write.mode("overwrite" if overwrite else "errorifexists").option("header", True).csv(out)
 
 

@@ -5,7 +5,7 @@ is read by one task in file order, so ``monotonically_increasing_id`` taken at
 the scan orders the rows of a block; a row's line number is its rank inside
 its block plus the line count of the file's earlier blocks.  The per-block
 counts form a small table (one row per split, about total size / split size),
-so the prefix sums over it are cheap and it is broadcast to the lines.
+so the prefix sums over it are cheap; Spark chooses how to join it to the lines.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def read_text_logs(spark: SparkSession, path: str) -> DataFrame:
     blocks = raw.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("path", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return in_block.join(F.broadcast(offsets), ["path", "_block"]).select(
+    return in_block.join(offsets, ["path", "_block"]).select(
         "path",
         F.xxhash64("path").alias("file_id"),
         (F.col("_off") + F.col("_rank")).cast("long").alias("line_no"),

@@ -10,7 +10,10 @@ from __future__ import annotations
 import functools
 
 import pytest
+from pyspark.sql import functions as F
 
+from impactlog.operators.events import EVENT_ORDER, PAIR
+from impactlog.operators.sequence import ordered_neighbours, ordered_pieces
 from impactlog.plans import jobs
 from impactlog.plans.reference_sql import BY_NAME
 
@@ -33,3 +36,20 @@ def test_split_groups_match(spark, data_root, name, rows_per_task):
     _, got = _spark_rows(job(spark, data_dir))
     _, want = _duck(data_dir, BY_NAME[name])
     assert same_rows(got, want)
+
+
+def test_many_events_at_one_time_are_split(spark):
+    """A pair with 90 of 100 events at one time: the pieces stay small and the order is kept."""
+    times = [0.0] * 5 + [1.0] * 90 + [2.0] * 5
+    rows = [(1.0, 2.0, t, "f", i) for i, t in enumerate(times)]
+    events = spark.createDataFrame(rows, "p1 double, p2 double, time double, path string, line_no long")
+    pieces = ordered_pieces(events, PAIR + EVENT_ORDER, 10).groupBy("_piece").count().collect()
+    assert max(r["count"] for r in pieces) <= 10
+    placed = ordered_neighbours(events, PAIR, EVENT_ORDER, carry=["line_no"], running=F.lit(1), rows_per_task=10)
+    rows = placed.collect()
+    assert len(rows) == 100
+    for r in rows:
+        assert r.seq_index == r.line_no and r.running_sum == r.line_no + 1 and r.group_size == 100
+        assert r.prev_line_no == (r.line_no - 1 if r.line_no else None)
+        assert r.next_line_no == (r.line_no + 1 if r.line_no < 99 else None)
+        assert r.is_last == (r.line_no == 99)

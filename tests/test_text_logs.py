@@ -1,11 +1,12 @@
-"""Raw text logs read with exact per-file line numbers, even when files are split into many blocks.
+"""Plain text logs: exact line numbers even when files are split into blocks, and the jobs run on them.
 
 The log lines are made up for the test.
 """
 
 from __future__ import annotations
 
-from impactlog import api
+from impactlog.plans import jobs, pipelines
+from impactlog.sources.tables import LogTables
 
 
 def test_text_logs_number_lines_exactly(spark, tmp_path):
@@ -16,22 +17,31 @@ def test_text_logs_number_lines_exactly(spark, tmp_path):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
     try:
-        lines = api.scan_text_logs(spark, str(d))
-        ev = api.sequence_events(api.skip_header(lines))
-        rows = api.parse_events(ev).select("seq", "line_no", "time").collect()
+        logs = LogTables.from_text(spark, str(d))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    rows = pipelines.ingest_collision_logs(spark, logs).select("seq", "line_no", "time").collect()
     assert len(rows) == 12000
     assert all(r.seq == r.time for r in rows)
     assert sorted(r.line_no for r in rows if r.time <= 3000) == list(range(2, 3002))
 
 
-def test_text_logs_feed_the_operators(spark, tmp_path):
+def test_report_gaps_and_csv_from_text_logs(spark, tmp_path):
     d = tmp_path / "logs"
     d.mkdir()
     (d / "x.log").write_text("h\ne 1 2 0.5\ne 1 2 1.0\ne 2 1 3.0\n\n")
-    valid = api.valid_events(api.parse_events(api.skip_header(api.scan_text_logs(spark, str(d)))))
-    assert sorted(tuple(r) for r in api.pair_summary(valid).collect()) == [(1, 2, 2, 0.5), (2, 1, 1, 0.0)]
+    (d / "y.log").write_text("h\ne 1 2 1.25\n")
+    logs = LogTables.from_text(spark, str(d))
+    top = pipelines.collision_report(spark, logs, str(tmp_path / "report"))
+    assert [(r.p1, r.p2, r.n_events) for r in top.collect()] == [(1, 2, 3), (2, 1, 1)]
+    gaps = jobs.smallest_gaps(spark, logs).collect()
+    assert [(r.p1, r.p2, r.event_index, r.delta_t) for r in gaps] == [(1, 2, 1, 0.25), (1, 2, 0, 0.5)]
+    pipelines.export_events_csv(spark, logs, str(tmp_path / "csv"))
+    parts = [p.read_text().splitlines()[1:] for p in sorted((tmp_path / "csv").glob("part-*.csv"))]
+    assert [line.split(",")[:4] for part in parts for line in part] == [
+        ["0", "1.0", "2.0", "0.5"], ["1", "1.0", "2.0", "1.0"], ["2", "2.0", "1.0", "3.0"],
+        ["3", "", "", ""], ["4", "1.0", "2.0", "1.25"],
+    ]
 
 
 def test_text_logs_give_contact_speeds(spark, tmp_path):
@@ -43,7 +53,6 @@ def test_text_logs_give_contact_speeds(spark, tmp_path):
         "e 1 2 1 0 0 0 2 0 0 1 3 0 0 -1 0 0 1\n"
         "e 1 2 2 0 0 0 -1 0 0 1 3 0 0 0 0 0 1\n"
     )
-    valid = api.valid_events(api.parse_kinematics(api.skip_header(api.scan_text_logs(spark, str(d)))))
-    r = api.pair_contact_velocity(valid).collect()[0]
+    r = jobs.pair_contact_velocity(spark, LogTables.from_text(spark, str(d))).collect()[0]
     assert (r.p1, r.p2, r.n_events, r.n_measured) == (1, 2, 2, 2)
     assert (r.mean_normal_speed, r.max_normal_speed, r.mean_tangential_speed) == (1.0, 3.0, 0.0)
