@@ -30,9 +30,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from impactlog.llm.tables import keep_ids, materialise, small_side
+from impactlog.llm.tables import keep_ids
 from impactlog.llm.texts import Slice, mix, powers, slices, words
 from impactlog.operators.graph import connected_components
+from impactlog.sources.written import materialise, small_side
 
 SHINGLE = 5
 

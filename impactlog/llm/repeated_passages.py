@@ -27,8 +27,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from impactlog.llm.tables import BROADCAST_ROWS, materialise
 from impactlog.llm.texts import RollingHash, Slice, mix, slices
+from impactlog.sources.written import BROADCAST_ROWS, materialise
 
 ANCHOR = 32
 #: Starts per interval after the first cut; the second leaves single starts.
