@@ -2,9 +2,11 @@
 
 Texts are reduced to templates: numbers, names (capitalised words inside a sentence) and
 units after a number become typed placeholders.  Windows of eight template words of every
-document are looked up among those of the items.  An item counts as leaked when matching
-windows cover enough of its words and the slots agree: every value in the item must stand
-for one and the same value in the document.
+document are looked up among those of the items.  An item counts as leaked when the
+matching windows of one of its occurrences cover enough of its words and the slots agree:
+every value in the item must stand for one and the same value in that occurrence.  Several
+variants of an item in one document are therefore judged apart.  An item whose parts are
+scattered over a document counts too if all its matches together agree.
 
 Windows need five ordinary words, so that tables of numbers match nothing.  Items shorter
 than a window cannot be told from ordinary prose and match nothing; null and empty texts
@@ -133,11 +135,50 @@ class ItemIndex:
         bounds = np.append(groups, len(item))
         for g in np.flatnonzero(share >= coverage):
             own = slice(bounds[g], bounds[g + 1])
-            kind = self._slots(int(item[groups[g]]), at[own], word[own], found)
-            if kind:
-                begin, end = found.start[word[own].min()], found.end[word[own].max() + WINDOW - 1]
+            best = self._occurrence(int(item[groups[g]]), at[own], word[own], found, coverage)
+            if best:
+                kind, part_found, chosen = best
+                begin, end = found.start[word[own][chosen].min()], found.end[word[own][chosen].max() + WINDOW - 1]
                 i = row[groups[g]]
-                yield i, self.ids[item[groups[g]]], kind, float(share[g]), begin - part.offsets[i], end - part.offsets[i]
+                yield i, self.ids[item[groups[g]]], kind, part_found, begin - part.offsets[i], end - part.offsets[i]
+
+    def _occurrence(
+        self, item: int, at: np.ndarray, word: np.ndarray, found: Words, coverage: float
+    ) -> tuple[str, float, np.ndarray] | None:
+        """Kind, share and windows of the item's best occurrence in a text, verbatim ones first.
+
+        Windows at one distance from the item's start belong together.  Words put in or left
+        out shift the rest of an occurrence, so windows shifted by less than the item's length
+        join it where they cover more of the item and the slots still agree.
+        """
+        size = self.sizes[item]
+        order = np.argsort(word - at, kind="stable")
+        shifts, begins = np.unique((word - at)[order], return_index=True)
+        places = np.split(order, begins[1:])
+        kinds = [self._slots(item, at[p], word[p], found) for p in places]
+        agreeing = [i for i, kind in enumerate(kinds) if kind]
+        for i in sorted(agreeing, key=lambda i: (kinds[i] != "verbatim", -len(places[i]))):
+            chosen, kind = places[i], kinds[i]
+            covered = self._covered(size, at[chosen])
+            near = np.arange(*np.searchsorted(shifts, [shifts[i] - size + 1, shifts[i] + size]))
+            for j in near[np.argsort(np.abs(shifts[near] - shifts[i]), kind="stable")]:
+                if covered.all():
+                    break
+                more = places[j][~covered[at[places[j]][:, None] + np.arange(WINDOW)].all(axis=1)]
+                joined = np.concatenate([chosen, more])
+                agreed = self._slots(item, at[joined], word[joined], found) if len(more) else None
+                if agreed:
+                    chosen, kind, covered = joined, agreed, covered | self._covered(size, at[more])
+            if covered.mean() >= coverage:
+                return kind, float(covered.mean()), chosen
+        kind = self._slots(item, at, word, found)
+        return (kind, float(self._covered(size, at).mean()), order) if kind else None
+
+    def _covered(self, size: int, at: np.ndarray) -> np.ndarray:
+        """Which of an item's words the windows at ``at`` cover."""
+        covered = np.zeros(size, bool)
+        covered[at[:, None] + np.arange(WINDOW)] = True
+        return covered
 
     def _slots(self, item: int, at: np.ndarray, word: np.ndarray, found: Words) -> str | None:
         """``verbatim``, ``changed slots``, or None when one value stands for several."""

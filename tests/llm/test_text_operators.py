@@ -195,6 +195,20 @@ def test_benchmark_items_with_changed_slots(spark):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_variants_of_a_benchmark_item_in_one_document(spark):
+    # Questions made up for this test.
+    item = "A farmer sells 12 apples to Anna and 12 pears to Boris, then walks 7 km home to count what is left in the barn."
+    other = item.replace("12", "45").replace("Anna", "Clara")
+    mixed = item.replace("12 apples", "3 apples").replace("12 pears", "4 pears")
+    longer = item.replace("then walks", "then slowly walks")
+    rows = [(1, f"{other} {item} {mixed}"), (2, f"{mixed} Some words between. {other}"), (3, f"{mixed} {mixed}"), (4, f"{other} {longer}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r.doc_id: r for r in decontamination.find_leaks(docs, items).collect()}
+    assert {i: r.kind for i, r in found.items()} == {1: "verbatim", 2: "changed slots", 4: "verbatim"}
+    assert rows[0][1][found[1].first_byte : found[1].end_byte] == item[:-1]
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>t</title></head><body><nav><a>Home</a></nav><div class='cookie-notice'>We use cookies</div>"
