@@ -25,8 +25,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes and more that still occur more than once out of the texts."""
-    return repeated_passages.strip_repeats(docs)
+    """Cut passages of over 50 words that still occur more than once out of the texts.
+
+    Those of 400 bytes go as well, for text with long words or without spaces.
+    """
+    return repeated_passages.strip_repeats(docs, n_words=51)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,11 +15,16 @@ Texts are read as UTF-8 bytes, null as empty; strings never cross documents and
 on the input, not on what is left.  Shorter texts lose nothing.  Repeated rows are copies
 of each other and lose what they share; ids must be unique.  Strings are compared by
 64-bit hashes.
+
+Passages can be measured in words as well, between white space: the same steps then run
+over hashes of words in place of bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +32,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from impactlog.llm.texts import RollingHash, Slice, mix, slices
+from impactlog.llm.texts import RollingHash, Slice, mix, slices, words
 from impactlog.sources.written import BROADCAST_ROWS, materialise
 
 ANCHOR = 32
+ANCHOR_WORDS = 8
 #: Starts per interval after the first cut; the second leaves single starts.
 BAND = 12
 
@@ -38,6 +44,28 @@ _INTERVAL = "doc_id long, first int, last int, anchor int, core long, extent lon
 _NAMES = ["doc_id", "first", "last", "anchor", "core", "extent"]
 
 
+@dataclass(frozen=True)
+class Window:
+    """How long a passage is: ``length`` bytes, or as many words."""
+
+    length: int
+    by_words: bool = False
+
+    def units(self, part: Slice) -> tuple[Slice, RollingHash]:
+        """The slice as a sequence of bytes or word hashes, and hashes of its stretches."""
+        if not self.by_words:
+            return part, RollingHash(part.data)
+        found = words(part, lower=False)
+        return Slice(part.rows, found.hashes, found.first), RollingHash(found.hashes, None)
+
+    def bytes_covered(self, part: Slice, row: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and end byte in the slice of what passages starting at ``first`` to ``last`` cover."""
+        if not self.by_words:
+            return first + part.offsets[row], last + self.length + part.offsets[row]
+        found = words(part, lower=False)
+        return found.start[first + found.first[row]], found.end[last + self.length - 1 + found.first[row]]
+
+
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` consecutive values."""
     n = len(values) - width + 1
@@ -48,18 +76,20 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def anchored_intervals(part: Slice, length: int) -> tuple[np.ndarray, ...]:
-    """(row, first start, last start, anchor, core hash, extent hash), places counted in the slice."""
+def anchored_intervals(part: Slice, rolling: RollingHash, length: int, width: int) -> tuple[np.ndarray, ...]:
+    """(row, first start, last start, anchor, core hash, extent hash), places counted in the slice.
+
+    Anchors are ``width`` bytes or words long.
+    """
     none = np.zeros(0, np.int64)
     n = len(part.data)
     if n < length:
         return none, none, none, none, none, none
-    rolling = RollingHash(part.data)
-    at = np.arange(n - ANCHOR + 1)
-    hashes = rolling.of(at, at + ANCHOR)
+    at = np.arange(n - width + 1)
+    hashes = rolling.of(at, at + width)
     # The place in the low half makes the leftmost of equal hashes the least.
     half = np.uint64(0xFFFFFFFF)
-    anchor = (_sliding_least(hashes & ~half | at.astype(np.uint64), length - ANCHOR + 1) & half).astype(np.int64)
+    anchor = (_sliding_least(hashes & ~half | at.astype(np.uint64), length - width + 1) & half).astype(np.int64)
     starts = np.arange(len(anchor))
     row = np.repeat(np.arange(len(part)), part.lengths)
     inside = np.flatnonzero(row[starts] == row[starts + length - 1])
@@ -88,12 +118,12 @@ def _rows(part: Slice, row: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row)), *places, *hashes], _NAMES)
 
 
-def _cut(open_rows: DataFrame, docs: DataFrame, size: int, length: int) -> DataFrame:
-    """Cut open intervals at multiples of ``size`` bytes before their anchor and hash the pieces."""
+def _cut(open_rows: DataFrame, docs: DataFrame, size: int, window: Window) -> DataFrame:
+    """Cut open intervals at multiples of ``size`` bytes or words before their anchor and hash the pieces."""
+    length = window.length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            rolling = RollingHash(part.data)
+        for part, rolling in map(window.units, slices(batches)):
             lists = part.column("open")
             row = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
             first, last, anchor = (lists.flatten().field(i).to_numpy().astype(np.int64) for i in range(3))
@@ -134,38 +164,45 @@ def _decide(intervals: DataFrame) -> tuple[DataFrame, DataFrame]:
     return repeated.select("doc_id", "first", "last"), kinds.join(mixed, "core").select("one.*")
 
 
-def repeated_starts(docs: DataFrame, length: int = 400) -> DataFrame:
-    """Where strings of ``length`` bytes start that also start elsewhere: (doc_id, first, last)."""
+def repeated_starts(docs: DataFrame, window: Window) -> DataFrame:
+    """Where passages start that also start elsewhere: (doc_id, first, last), counted in bytes or words."""
+    width = ANCHOR_WORDS if window.by_words else ANCHOR
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            yield _rows(part, *anchored_intervals(part, length))
+        for part, rolling in map(window.units, slices(batches)):
+            yield _rows(part, *anchored_intervals(part, rolling, window.length, width))
 
     intervals = materialise(docs.mapInArrow(run, _INTERVAL), "passage-intervals")
     repeated, open_rows = _decide(intervals)
-    intervals = materialise(_cut(open_rows, docs, BAND, length), "passage-intervals")
+    intervals = materialise(_cut(open_rows, docs, BAND, window), "passage-intervals")
     more, open_rows = _decide(intervals)
     # A single start has its whole string as core, so counting the cores decides it.
-    single = materialise(_cut(open_rows, docs, 1, length).select("doc_id", "first", "last", "core"), "passage-starts")
+    single = materialise(_cut(open_rows, docs, 1, window).select("doc_id", "first", "last", "core"), "passage-starts")
     again = single.groupBy("core").agg(F.count("*").alias("times")).where("times > 1").select("core")
     last = single.join(again, "core", "left_semi").select("doc_id", "first", "last")
     return repeated.unionByName(more).unionByName(last)
 
 
-def _with_spans(docs: DataFrame, length: int) -> DataFrame:
-    """``docs`` with the repeated starts of each text as a list column ``spans``."""
+def _with_spans(docs: DataFrame, windows: list[Window]) -> DataFrame:
+    """``docs`` with the repeated starts of each text, for every window, as a list column ``spans``."""
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return docs.join(_per_document(repeated_starts(ids, length), "spans", "first", "last"), "doc_id", "left")
+    starts = [repeated_starts(ids, w).withColumn("window", F.lit(i)) for i, w in enumerate(windows)]
+    spans = _per_document(reduce(DataFrame.unionByName, starts), "spans", "first", "last", "window")
+    return docs.join(spans, "doc_id", "left")
 
 
-def _removed(part: Slice, length: int) -> np.ndarray:
-    """Which bytes of the slice some repeated string covers."""
+def _removed(part: Slice, windows: list[Window]) -> np.ndarray:
+    """Which bytes of the slice some repeated passage covers."""
     lists = part.column("spans")
     row = np.repeat(np.arange(len(part)), lists.value_lengths().fill_null(0).to_numpy())
-    first, last = (lists.flatten().field(i).to_numpy().astype(np.int64) for i in range(2))
+    first, last, kind = (lists.flatten().field(i).to_numpy().astype(np.int64) for i in range(3))
     depth = np.zeros(len(part.data) + 1, np.int32)
-    np.add.at(depth, first + part.offsets[row], 1)
-    np.add.at(depth, last + length + part.offsets[row], -1)
+    for i, window in enumerate(windows):
+        own = kind == i
+        if own.any():
+            begin, end = window.bytes_covered(part, row[own], first[own], last[own])
+            np.add.at(depth, begin, 1)
+            np.add.at(depth, end, -1)
     return np.cumsum(depth[:-1]) > 0
 
 
@@ -180,10 +217,11 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     ``kept`` holds the remaining bytes; ``n_spans`` counts the maximal removed runs.
     """
+    windows = [Window(length)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            gone = _removed(part, length)
+            gone = _removed(part, windows)
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
             heads = part.offsets[:-1][part.lengths > 0]
@@ -195,23 +233,25 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return _with_spans(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), length).mapInArrow(
+    return _with_spans(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), windows).mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
 
-def strip_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def strip_repeats(docs: DataFrame, length: int = 400, n_words: int | None = None) -> DataFrame:
     """``docs`` with all its columns and rows, repeated passages cut out of ``text``.
 
+    Passages of ``length`` bytes go and, if ``n_words`` is given, those of so many words too.
     A character cut in half by a passage's end goes with it.  Null texts stay null.
     """
     names = docs.columns
+    windows = [Window(length)] + ([Window(n_words, by_words=True)] if n_words else [])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            texts = [t.decode("utf-8", "ignore") for t in _remaining(part, _removed(part, length))]
+            texts = [t.decode("utf-8", "ignore") for t in _remaining(part, _removed(part, windows))]
             known = part.column("text").is_valid()
             left = pc.if_else(known, pa.array(texts, pa.string()), pa.scalar(None, pa.string()))
             yield pa.RecordBatch.from_arrays([left if c == "text" else part.column(c) for c in names], names)
 
-    return _with_spans(docs, length).mapInArrow(run, docs.schema)
+    return _with_spans(docs, windows).mapInArrow(run, docs.schema)

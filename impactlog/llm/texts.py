@@ -49,11 +49,11 @@ def powers(n: int, base: np.uint64 = _PRIME) -> np.ndarray:
 
 
 class RollingHash:
-    """Hashes of any substrings of ``data``, each in constant time."""
+    """Hashes of any substrings of ``data``, each in constant time; without ``codes``, ``data`` holds hashes itself."""
 
-    def __init__(self, data: np.ndarray, codes: np.ndarray = _BYTE_CODES):
+    def __init__(self, data: np.ndarray, codes: np.ndarray | None = _BYTE_CODES):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(codes[data] * powers(len(data)), out=self.sums[1:])
+        np.cumsum((data if codes is None else codes[data]) * powers(len(data)), out=self.sums[1:])
         self.back = powers(len(data) + 1, _INVERSE)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:

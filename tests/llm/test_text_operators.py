@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -98,6 +99,19 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert cut.where("doc_id = 1").first().text is None
 
 
+def test_repeated_passages_by_words_equal_brute_force(docs, texts):
+    n, data = 20, {i: (t or "").encode() for i, t in texts.items()}
+    spans = {i: [m.span() for m in re.finditer(rb"[^\t-\r ]+", t)] for i, t in data.items()}
+    words = {i: [data[i][a:b] for a, b in spans[i]] for i in data}
+    seen = collections.Counter(tuple(w[k : k + n]) for w in words.values() for k in range(len(w) - n + 1))
+    for row in repeated_passages.strip_repeats(docs, 1_000_000, n).collect():
+        gone = np.zeros(len(data[row.doc_id]), bool)
+        for k in range(len(words[row.doc_id]) - n + 1):
+            if seen[tuple(words[row.doc_id][k : k + n])] > 1:
+                gone[spans[row.doc_id][k][0] : spans[row.doc_id][k + n - 1][1]] = True
+        assert (row.text or "").encode() == np.frombuffer(data[row.doc_id], np.uint8)[~gone].tobytes()
+
+
 def test_tokens_equal_the_tokenizers_library(docs, texts):
     from tokenizers import Tokenizer
 
