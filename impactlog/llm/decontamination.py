@@ -8,9 +8,10 @@ every value in the item must stand for one and the same value in that occurrence
 variants of an item in one document are therefore judged apart.  An item whose parts are
 scattered over a document counts too if all its matches together agree.
 
-Windows need five ordinary words, so that tables of numbers match nothing.  Items shorter
-than a window cannot be told from ordinary prose and match nothing; null and empty texts
-neither.  Repeated documents and repeated items each give their own rows.  Items are
+Template windows need five ordinary words, so that tables of numbers do not all look alike.
+Windows of the words themselves, in lower case, are looked up as well: they find verbatim
+text made of numbers and names, and items shorter than a window, which only match whole.
+Null and empty texts match nothing.  Repeated documents and repeated items each give their own rows.  Items are
 compared in blocks of a fixed size, so that a large benchmark takes more passes, not more
 memory.
 """
@@ -90,6 +91,18 @@ def window_hashes(found: Words, template: np.ndarray) -> tuple[np.ndarray, np.nd
     return first, mix(total[first])
 
 
+def exact_hashes(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of every run of ``width`` words in one text, slots as they are."""
+    n = len(found.hashes) - width + 1
+    if n <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    total = np.full(n, width, np.uint64)
+    for i, factor in enumerate(powers(width + 1)[1:]):
+        total += found.hashes[i : i + n] * factor
+    first = np.flatnonzero(found.row[:n] == found.row[width - 1 :])
+    return first, mix(total[first])
+
+
 class ItemIndex:
     """The windows of a block of benchmark items in one sorted array."""
 
@@ -98,10 +111,16 @@ class ItemIndex:
         hashes, item, at, self.sizes, self.raw, self.template = [], [], [], [], [], []
         for part in slices(iter([batch])):
             found, template = templates(part)
-            first, own = window_hashes(found, template)
-            hashes.append(own)
-            item.append(found.row[first] + len(self.sizes))
-            at.append(first - found.first[found.row[first]])
+            widths = np.minimum(np.diff(found.first), WINDOW)
+            windows = [window_hashes(found, template)]
+            for width in np.unique(widths[widths > 0]).tolist():
+                first, own = exact_hashes(found, width)
+                fits = widths[found.row[first]] == width
+                windows.append((first[fits], own[fits]))
+            for first, own in windows:
+                hashes.append(own)
+                item.append(found.row[first] + len(self.sizes))
+                at.append(first - found.first[found.row[first]])
             self.sizes += np.diff(found.first).tolist()
             self.raw += np.split(found.hashes, found.first[1:-1])
             self.template += np.split(template, found.first[1:-1])
@@ -109,12 +128,14 @@ class ItemIndex:
         hashes = join(hashes, np.uint64)
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.item, self.at = hashes[order], join(item, np.int64)[order], join(at, np.int64)[order]
-        self.ids, self.sizes = ids, np.array(self.sizes)
+        self.ids, self.sizes = ids, np.array(self.sizes, np.int64)
+        self.widths = np.unique(np.minimum(self.sizes[self.sizes > 0], WINDOW)).tolist()
 
     def leaks(self, part: Slice, coverage: float) -> Iterator[tuple]:
         """(row, item id, kind, share of the item found, first byte, last byte) for a slice of documents."""
         found, template = templates(part)
-        first, hashes = window_hashes(found, template)
+        windows = [window_hashes(found, template), *(exact_hashes(found, width) for width in self.widths)]
+        first, hashes = (np.concatenate(x) for x in zip(*windows))
         low = np.searchsorted(self.hashes, hashes)
         hit = np.flatnonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == hashes) if len(self.hashes) else low[:0]
         if not len(hit):
@@ -124,13 +145,17 @@ class ItemIndex:
         entry = np.repeat(low[hit] - (np.cumsum(times) - times), times) + np.arange(times.sum())
         word = np.repeat(first[hit], times)
         item, at, row = self.item[entry], self.at[entry], found.row[word]
-        order = np.lexsort((at, item, row))
+        order = np.lexsort((word, at, item, row))
         item, at, row, word = item[order], at[order], row[order], word[order]
         new = np.ones(len(item), bool)
         new[1:] = (item[1:] != item[:-1]) | (row[1:] != row[:-1])
+        # A window can match both ways, and one match of a short item says all.
+        other = new.copy()
+        other[1:] |= ((at[1:] != at[:-1]) | (word[1:] != word[:-1])) & (self.sizes[item[1:]] >= WINDOW)
+        item, at, row, word, new = item[other], at[other], row[other], word[other], new[other]
         groups = np.flatnonzero(new)
-        gained = np.full(len(item), WINDOW)
-        gained[1:] = np.where(new[1:], WINDOW, np.minimum(at[1:] - at[:-1], WINDOW))
+        gained = np.minimum(self.sizes[item], WINDOW)
+        gained[1:] = np.where(new[1:], gained[1:], np.minimum(at[1:] - at[:-1], WINDOW))
         share = np.add.reduceat(gained, groups) / self.sizes[item[groups]]
         bounds = np.append(groups, len(item))
         for g in np.flatnonzero(share >= coverage):
@@ -138,7 +163,7 @@ class ItemIndex:
             best = self._occurrence(int(item[groups[g]]), at[own], word[own], found, coverage)
             if best:
                 kind, part_found, chosen = best
-                begin, end = found.start[word[own][chosen].min()], found.end[word[own][chosen].max() + WINDOW - 1]
+                begin, end = found.start[word[own][chosen].min()], found.end[word[own][chosen].max() + min(self.sizes[item[groups[g]]], WINDOW) - 1]
                 i = row[groups[g]]
                 yield i, self.ids[item[groups[g]]], kind, part_found, begin - part.offsets[i], end - part.offsets[i]
 
@@ -164,7 +189,7 @@ class ItemIndex:
             for j in near[np.argsort(np.abs(shifts[near] - shifts[i]), kind="stable")]:
                 if covered.all():
                     break
-                more = places[j][~covered[at[places[j]][:, None] + np.arange(WINDOW)].all(axis=1)]
+                more = places[j][~covered[at[places[j]][:, None] + np.arange(min(size, WINDOW))].all(axis=1)]
                 joined = np.concatenate([chosen, more])
                 agreed = self._slots(item, at[joined], word[joined], found) if len(more) else None
                 if agreed:
@@ -177,12 +202,12 @@ class ItemIndex:
     def _covered(self, size: int, at: np.ndarray) -> np.ndarray:
         """Which of an item's words the windows at ``at`` cover."""
         covered = np.zeros(size, bool)
-        covered[at[:, None] + np.arange(WINDOW)] = True
+        covered[at[:, None] + np.arange(min(size, WINDOW))] = True
         return covered
 
     def _slots(self, item: int, at: np.ndarray, word: np.ndarray, found: Words) -> str | None:
         """``verbatim``, ``changed slots``, or None when one value stands for several."""
-        steps = np.arange(WINDOW)
+        steps = np.arange(min(self.sizes[item], WINDOW))
         theirs = (at[:, None] + steps).ravel()
         slots = self.template[item][theirs] < 64
         pairs = np.unique(

@@ -223,6 +223,25 @@ def test_variants_of_a_benchmark_item_in_one_document(spark):
     assert rows[0][1][found[1].first_byte : found[1].end_byte] == item[:-1]
 
 
+def test_short_benchmark_items_and_items_of_numbers(spark):
+    # Questions made up for this test.
+    short, numbers = "What is 17 times 23 plus 5?", "Add 3 14 15 92 65 35 89 79 32 38 46 and 26 for Anna Bell"
+    eight = "Tom has 5 red balls in his bag"
+    rows = [
+        (1, f"First, {short.lower()} Then rest."),
+        (2, short.replace("23", "24")),
+        (3, f"Sum: {numbers}."),
+        (4, "Add 1 2 3 4 5 6 7 8 9 10 11 and 12 for Clara Dale"),
+        (5, f"We know that {eight}, and more."),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, short), (3, numbers), (5, eight), (6, "?"), (7, None)], "item_id long, text string")
+    found = decontamination.find_leaks(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.kind, r.share) for r in found} == {(i, i, "verbatim", 1.0) for i in (1, 3, 5)}
+    first = next(r for r in found if r.doc_id == 1)
+    assert rows[0][1][first.first_byte : first.end_byte] == short.lower()[:-1]
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>t</title></head><body><nav><a>Home</a></nav><div class='cookie-notice'>We use cookies</div>"
