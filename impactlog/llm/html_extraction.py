@@ -6,7 +6,8 @@ pairs with equal tags that keeps order and ancestry.  Aligned nodes whose text s
 same on pages that otherwise differ belong to the template; nodes whose text varies, and
 nodes the model lacks, are slots that hold content.  What the markup itself names as
 navigation, advert, footer, form, comment section and so on is dropped as well, and where
-a page has an ``article`` or ``main`` element only slots inside it count.
+a page has an ``article`` or ``main`` element only slots inside it count.  Wrappers around
+that element stay whatever they are called, and inside it only whole names count as marks.
 
 Evidence is counted per host and model node over all pages, and adds up before the shuffle.
 Copies of the model page say nothing about its template and are left out of the count.
@@ -44,6 +45,12 @@ MARKS = frozenset(
     "promotion related reply replies respond share sharing sidebar skip social sponsor sponsored subscribe toolbar "
     "complementary contentinfo".split()
 )
+#: First words of class names that describe a layout, such as ``has-sidebar``.
+STATES = frozenset("has have is no not with without".split())
+#: Elements whose ids are often made from their heading.
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+#: A form that holds one of these is a wrapper around the page.
+PAGE_PARTS = frozenset("article main nav header footer h1".split())
 #: Start tags that end an open paragraph.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section "
@@ -60,7 +67,7 @@ _PIECE = re.compile(
     r"|<(/?)([a-z][^\s/>]*)([^>]*)>",
     re.S | re.I,
 )
-_MARK = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_MARK = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
 
 
@@ -90,10 +97,38 @@ class Node:
                 yield from part._runs()
 
 
+def _marked(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether class, id or role name text beside the article; ``inside`` an article every word of a name must."""
+    for m in _MARK.finditer(attributes):
+        if m[1].lower() == "id" and tag in TITLED:
+            continue
+        for name in (m[2] or m[3] or m[4] or "").lower().split():
+            found = [w in MARKS for w in re.split(r"[_-]+", name) if w]
+            if (all(found) if inside else any(found)) and found and re.split(r"[_-]", name)[0] not in STATES:
+                return True
+    return False
+
+
+def _length(node: Node, visible: bool = False) -> int:
+    """Characters of text in a node, or of those outside dropped elements."""
+    if visible and node.aside:
+        return 0
+    return sum(len(p.strip()) if isinstance(p, str) else _length(p, visible) for p in node.parts)
+
+
+def _reopen(root: Node, hidden: list[tuple[Node, list[Node]]]) -> None:
+    """Keep the wrappers of ``main``, or else of an article that outweighs all text outside dropped elements."""
+    for node, wrappers in sorted(hidden, key=lambda h: (h[0].tag != "main", -_length(h[0]))):
+        if node.tag == "main" or (not _has_article(root) and _length(node) > _length(root, visible=True)):
+            for wrapper in wrappers:
+                wrapper.aside = False
+
+
 def parse(page: str) -> Node:
     """The tree of a page; nodes are numbered in page order."""
     root = Node("html")
     stack, done, count = [root], 0, 0
+    hidden = []
     for piece in _PIECE.finditer(page):
         if piece.start() > done:
             stack[-1].parts.append(entities.unescape(page[done : piece.start()]))
@@ -118,15 +153,24 @@ def parse(page: str) -> Node:
         elif tag in ("dd", "dt"):
             _close(stack, {"dd", "dt"}, {"dl"})
         count += 1
-        marks = {w for m in _MARK.finditer(piece[4] or piece[7] or "") for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
         inside = any(n.tag in ("article", "main") for n in stack)
         named = tag in ASIDE and not (tag == "header" and inside)
-        node = Node(tag, named or (tag not in ("article", "main") and bool(marks & MARKS)), number=count)
+        attributes = piece[4] or piece[7]
+        marked = bool(attributes) and tag not in ("article", "main") and _marked(tag, attributes, inside)
+        node = Node(tag, named or marked, number=count)
         stack[-1].parts.append(node)
+        if tag in PAGE_PARTS:
+            for wrapper in stack:
+                if wrapper.tag == "form":
+                    wrapper.aside = False
+            if tag in ("article", "main") and (wrappers := [n for n in stack if n.aside]):
+                hidden.append((node, wrappers))
         if tag not in VOID:
             stack.append(node)
     if done < len(page):
         stack[-1].parts.append(entities.unescape(page[done:]))
+    if hidden:
+        _reopen(root, hidden)
     return root
 
 

@@ -257,6 +257,24 @@ def test_main_text_of_pages(spark):
     assert (got[10], got[11], got[12]) == ("", "", "Alone")
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<div class='page has-sidebar'><article><p>Long story</p></article></div>", "Long story"),
+        ("<div class='page has-sidebar'><p>Long story</p></div>", "Long story"),
+        ("<div class='sidebar-left'><main><p>Long story</p></main></div><p>x</p>", "Long story"),
+        ("<form><nav>Home</nav><article><p>Long story</p></article></form>", "Long story"),
+        ("<form><nav>Home</nav><div><p>Long story</p></div></form>", "Long story"),
+        ("<article><h2 id='social-history'>Past</h2><section id='related-work'><p>Others</p></section></article>", "Past\nOthers"),
+        ("<article><p>Story</p><div class='ad'>Buy</div><div class='social-share'>Like</div></article>", "Story"),
+        ("<div><p>Long story</p></div><div class='related'><article>More</article></div>", "Long story"),
+        ("<form class='search'><input>Find</form><p>Long story</p>", "Long story"),
+    ],
+)
+def test_wrappers_and_headings_keep_their_text(page, text):
+    assert html_extraction.main_text(page) == text
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert jaccard_join.near_duplicates(none).count() == 0
