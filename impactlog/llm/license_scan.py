@@ -6,6 +6,10 @@ those of every notice: ``2 * shared / (passage + notice)``.  Two bags can only r
 coefficient when their sizes are close, so a passage whose length suits no notice is
 dropped before its bigrams are made; so is a text without any of the words that a match needs.  Everything is built-in functions and joins.
 
+Notices inside longer lines or paragraphs are found by word windows of each notice's size
+that start at a shared bigram.  Of overlapping windows the best counts; its passage is given
+as lower-case words, unless a line, block or text that holds it was found already.
+
 A passage gives its best notice (ties: smallest identifier).  Null and empty texts, and
 passages of fewer than two words, give no rows; repeated passages of a text count once,
 repeated documents each give their own rows.
@@ -57,6 +61,40 @@ def known_notices(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
+def _embedded(texts: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """Notices within ``texts`` (doc_id, row, text): (doc_id, row, text_id, passage, license, score)."""
+    words = texts.select("doc_id", "row", "row.text_id", F.explode(F.array(_words(F.col("text")))).alias("words")).where(F.size("words") > 1)
+    hits = (
+        words.select("text_id", F.posexplode(_bigrams(F.col("words"))).alias("pos", "gram"))
+        .join(F.broadcast(known), "gram")
+        .groupBy("text_id", "license", "notice_id", "notice_size")
+        .agg(F.array_sort(F.collect_set(F.struct("pos", "gram", "notice_count"))).alias("hits"))
+        .where(F.size("hits") >= F.col("notice_size") * threshold / (2 - threshold))
+    )
+
+    def shared(near: Column) -> Column:
+        grams = F.array_distinct(F.transform(near, lambda x: F.struct(x.gram.alias("gram"), x.notice_count.alias("most"))))
+        times = lambda g: F.size(F.filter(near, lambda x: x.gram == g.gram)).cast("long")
+        return F.aggregate(grams, F.lit(0).cast("long"), lambda total, g: total + F.least(times(g), g.most))
+
+    inside = lambda x: (x.pos >= F.col("hit.pos")) & (x.pos < F.col("hit.pos") + F.col("notice_size"))
+    size = F.col("last") - F.col("hit.pos") + 1
+    windows = (
+        hits.select("*", F.explode("hits").alias("hit"))
+        .select("text_id", "license", "notice_size", "hit", F.explode(F.array(F.filter("hits", inside))).alias("near"))
+        .where(F.size("near") >= F.col("notice_size") * threshold / (2 - threshold))
+        .withColumn("last", F.element_at("near", -1).pos)
+        .withColumn("score", 2 * shared(F.col("near")) / (size + F.col("notice_size")))
+        .where(F.col("score") >= threshold)
+        .groupBy("text_id")
+        .agg(F.collect_set(F.struct((-F.col("score")).alias("rank"), F.col("hit.pos").alias("first"), "last", "license")).alias("all"))
+    )
+    better = lambda a: F.exists("all", lambda b: (b < a) & (b["first"] <= a["last"]) & (a["first"] <= b["last"]))
+    best = windows.select("text_id", F.explode(F.filter("all", lambda a: ~better(a))).alias("w"))
+    passage = F.array_join(F.slice("words", F.col("w.first") + 1, F.col("w.last") - F.col("w.first") + 2), " ")
+    return words.join(best, "text_id").select("doc_id", "row", "text_id", passage.alias("passage"), "w.license", (-F.col("w.rank")).alias("score")).distinct()
+
+
 def scan_licenses(docs: DataFrame, notices: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Licence notices in ``docs`` (doc_id, text): (doc_id, passage, license, score).
 
@@ -79,11 +117,14 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, threshold: float = 0.8) -
         bounds = (1.0, 0.0)
     passages = F.array_distinct(F.concat(F.split("text", r"\n"), F.split("text", r"\n[ \t\r]*\n\s*"), F.array("text")))
     # Each explode of a one-element array makes its value a column, so that it is worked out once.
-    sized = (
+    row = F.struct(F.monotonically_increasing_id().alias("number"), F.xxhash64("text").alias("text_id"))
+    texts = (
         docs.where("text is not null")
-        .select("doc_id", F.monotonically_increasing_id().alias("row"), "text", F.explode(F.array(F.lower("text"))).alias("lower"))
+        .select("doc_id", row.alias("row"), "text", F.explode(F.array(F.lower("text"))).alias("lower"))
         .where(telling)
-        .select("doc_id", "row", F.explode(passages).alias("passage"))
+    )
+    sized = (
+        texts.select("doc_id", "row", F.explode(passages).alias("passage"))
         .select("*", F.explode(F.array(_words(F.col("passage")))).alias("words"))
         .withColumn("size", F.size("words") - 1)
         .where(F.col("size").between(F.greatest(F.lit(1.0), F.lit(bounds[0])), F.lit(bounds[1])))
@@ -100,8 +141,9 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, threshold: float = 0.8) -
         .where(F.col("score") >= threshold)
     )
     best = F.min_by(F.struct("license", "score"), F.struct(-F.col("score"), F.col("license")))
-    return (
-        found.groupBy("doc_id", "row", "passage")
-        .agg(best.alias("best"))
-        .select("doc_id", "passage", "best.license", "best.score")
-    )
+    whole = found.groupBy("doc_id", "row", "passage").agg(best.alias("best"))
+    covered = whole.select(F.col("row.text_id").alias("text_id"), F.array_join(_words(F.col("passage")), " ").alias("whole")).distinct()
+    embedded = _embedded(texts, known, threshold)
+    same = F.contains("whole", "passage") | F.contains("passage", "whole")
+    embedded = embedded.join(covered, (embedded.text_id == covered.text_id) & same, "left_anti")
+    return whole.select("doc_id", "passage", "best.license", "best.score").unionByName(embedded.drop("row", "text_id"))

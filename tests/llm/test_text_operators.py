@@ -196,6 +196,17 @@ def test_license_notices(spark):
     assert license_scan.scan_licenses(table, license_scan.known_notices(spark).limit(0)).count() == 0
 
 
+def test_license_notices_inside_longer_lines(spark):
+    line = "This project is licensed under the MIT License - see the LICENSE file for details"
+    rows = [(1, line), (1, line), (2, f"Some prose. {line}. More prose.\nReleased under the MIT License."), (3, "the license of the plumber is under the mat")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = license_scan.scan_licenses(table, license_scan.known_notices(spark)).collect()
+    inside = "licensed under the mit license"
+    assert sorted((r.doc_id, r.passage, r.license) for r in found) == [
+        (1, inside, "MIT"), (1, inside, "MIT"), (2, "Released under the MIT License.", "MIT"), (2, inside, "MIT")
+    ]
+
+
 def test_benchmark_items_with_changed_slots(spark):
     # Questions made up for this test.
     item = "A farmer sells 12 apples to Anna and 12 pears to Boris, then walks 7 km home to count what is left in the barn."
