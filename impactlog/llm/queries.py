@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impactlog.llm import bpe, decontamination, html_extraction, jaccard_join, language_id, license_scan, quality, repeated_passages, toxicity, vector_search
-from impactlog.llm.folds import fold
+from impactlog.llm import bpe, decontamination, html_extraction, jaccard_join, language_id, license_scan, quality, quality_rules, repeated_passages, toxicity, vector_search
+from impactlog.llm.folds import fold, sample_labels
 from impactlog.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.7
 LEARNING_FOLDS = 5
+#: Documents labelled as good that stand for trusted text.
+TRUSTED_DOCUMENTS = 200_000
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +113,10 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages of 400 bytes that occur twice are gone."""
     cut = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simple counts of every document and whether it is kept, against documents labelled as good."""
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    trusted = sample_labels(good, "quality", TRUSTED_DOCUMENTS)
+    return quality_rules.judge_texts(read_table(spark, data_dir, "documents"), trusted)
