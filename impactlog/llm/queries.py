@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impactlog.llm import bpe, decontamination, html_extraction, jaccard_join, language_id, license_scan, quality, quality_rules, repeated_passages, toxicity, vector_search
+from impactlog.llm import bpe, decontamination, html_extraction, jaccard_join, language_id, license_scan, quality, quality_rules, repeated_passages, token_alignment, toxicity, vector_search
 from impactlog.llm.folds import fold, sample_labels
 from impactlog.sources.tables import read_table
+from impactlog.sources.written import materialise
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.7
@@ -120,3 +121,18 @@ def documents_judged(spark: SparkSession, data_dir: str) -> DataFrame:
     good = read_table(spark, data_dir, "labels").where("quality = 1")
     trusted = sample_labels(good, "quality", TRUSTED_DOCUMENTS)
     return quality_rules.judge_texts(read_table(spark, data_dir, "documents"), trusted)
+
+
+def tokens_aligned(
+    spark: SparkSession, data_dir: str, byte_level: str | None = None, pieces: str | None = None
+) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of the groups.
+
+    The tokenizer files default to those that ``token_alignment.read_tokenizers`` names.
+    """
+    pair = token_alignment.read_tokenizers(byte_level, pieces)
+    aligned = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), pair)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    compact = aligned.withColumn("groups_sha256", digest).drop("groups")
+    scored = token_alignment.score_links(materialise(compact, "aligned-tokens"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
