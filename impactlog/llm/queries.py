@@ -113,7 +113,9 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages of 400 bytes that occur twice are gone."""
     cut = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # A passage may end inside a character; what is left of it shows as a replacement character.
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
 
 
 def documents_judged(spark: SparkSession, data_dir: str) -> DataFrame:

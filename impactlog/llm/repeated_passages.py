@@ -147,12 +147,41 @@ def _cut(open_rows: DataFrame, docs: DataFrame, size: int, window: Window) -> Da
 
 def _per_document(rows: DataFrame, name: str, *columns: str) -> DataFrame:
     """One list of places per document, marked for broadcast if all lists together are small."""
-    rows = materialise(rows.select("doc_id", *columns), f"passage-{name}")
+    rows = materialise(rows.select("doc_id", *columns), "passage-places")
     small = rows.count() <= BROADCAST_ROWS
     lists = rows.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias(name))
     return F.broadcast(lists) if small else lists
 
 
+def _of_kinds(rows: DataFrame, kinds: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` are in ``kinds``, which also says how many ``times`` each occurs.
+
+    Kinds are looked up where the rows are, in a sorted array of their hashes.  If there are too
+    many for that, the most frequent ones still are, and only rows of the others are shuffled, so
+    that no group of copies meets in one task.
+    """
+    rows = rows.withColumn("kind", F.xxhash64(*keys))
+    kinds = kinds.select(F.xxhash64(*keys).alias("kind"), "times")
+    if kinds.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        return _looked_up(rows, kinds).drop("kind")
+    # Fewer than BROADCAST_ROWS kinds can have more than this share of all rows.
+    often = F.col("times") > kinds.agg(F.sum("times")).first()[0] / BROADCAST_ROWS
+    others = _looked_up(rows, kinds.where(often), inside=False).join(kinds.where(~often), "kind", "left_semi")
+    return _looked_up(rows, kinds.where(often)).unionByName(others).drop("kind")
+
+
+def _looked_up(rows: DataFrame, kinds: DataFrame, inside: bool = True) -> DataFrame:
+    known = np.sort(kinds.select("kind").toPandas()["kind"].to_numpy(np.int64))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kind = batch.column("kind").to_numpy()
+            found = np.searchsorted(known, kind, "right") > np.searchsorted(known, kind, "left")
+            yield batch.filter(pa.array(found == inside))
+
+    return rows.mapInArrow(run, rows.schema)
+
+
 def _decide(intervals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Repeated intervals, and one of each kind among those that share a core but differ in extent."""
     kinds = intervals.groupBy("core", "extent").agg(
@@ -160,7 +189,7 @@ def _decide(intervals: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     kinds = materialise(kinds, "passage-kinds")
     mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
-    repeated = intervals.join(kinds.where("times > 1").select("core", "extent"), ["core", "extent"], "left_semi")
+    repeated = _of_kinds(intervals, kinds.where("times > 1"), "core", "extent")
     return repeated.select("doc_id", "first", "last"), kinds.join(mixed, "core").select("one.*")
 
 
@@ -178,22 +207,22 @@ def repeated_starts(docs: DataFrame, window: Window) -> DataFrame:
     more, open_rows = _decide(intervals)
     # A single start has its whole string as core, so counting the cores decides it.
     single = materialise(_cut(open_rows, docs, 1, window).select("doc_id", "first", "last", "core"), "passage-starts")
-    again = single.groupBy("core").agg(F.count("*").alias("times")).where("times > 1").select("core")
-    last = single.join(again, "core", "left_semi").select("doc_id", "first", "last")
+    again = materialise(single.groupBy("core").agg(F.count("*").alias("times")).where("times > 1"), "passage-kinds")
+    last = _of_kinds(single, again, "core").select("doc_id", "first", "last")
     return repeated.unionByName(more).unionByName(last)
 
 
-def _with_spans(docs: DataFrame, windows: list[Window]) -> DataFrame:
-    """``docs`` with the repeated starts of each text, for every window, as a list column ``spans``."""
+def _with_spans(docs: DataFrame, windows: list[Window], name: str) -> DataFrame:
+    """``docs`` with the repeated starts of each text, for every window, as list column ``name``."""
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     starts = [repeated_starts(ids, w).withColumn("window", F.lit(i)) for i, w in enumerate(windows)]
-    spans = _per_document(reduce(DataFrame.unionByName, starts), "spans", "first", "last", "window")
+    spans = _per_document(reduce(DataFrame.unionByName, starts), name, "first", "last", "window")
     return docs.join(spans, "doc_id", "left")
 
 
-def _removed(part: Slice, windows: list[Window]) -> np.ndarray:
-    """Which bytes of the slice some repeated passage covers."""
-    lists = part.column("spans")
+def _removed(part: Slice, windows: list[Window], name: str) -> np.ndarray:
+    """Which bytes of the slice some repeated passage covers, by the lists in column ``name``."""
+    lists = part.column(name)
     row = np.repeat(np.arange(len(part)), lists.value_lengths().fill_null(0).to_numpy())
     first, last, kind = (lists.flatten().field(i).to_numpy().astype(np.int64) for i in range(3))
     depth = np.zeros(len(part.data) + 1, np.int32)
@@ -221,7 +250,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            gone = _removed(part, windows)
+            gone = _removed(part, windows, "spans")
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
             heads = part.offsets[:-1][part.lengths > 0]
@@ -233,7 +262,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return _with_spans(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), windows).mapInArrow(
+    return _with_spans(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), windows, "spans").mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
@@ -245,13 +274,14 @@ def strip_repeats(docs: DataFrame, length: int = 400, n_words: int | None = None
     A character cut in half by a passage's end goes with it.  Null texts stay null.
     """
     names = docs.columns
+    spans = max(names, key=len) + "_spans"  # No column of the documents has so long a name.
     windows = [Window(length)] + ([Window(n_words, by_words=True)] if n_words else [])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            texts = [t.decode("utf-8", "ignore") for t in _remaining(part, _removed(part, windows))]
+            texts = [t.decode("utf-8", "ignore") for t in _remaining(part, _removed(part, windows, spans))]
             known = part.column("text").is_valid()
             left = pc.if_else(known, pa.array(texts, pa.string()), pa.scalar(None, pa.string()))
             yield pa.RecordBatch.from_arrays([left if c == "text" else part.column(c) for c in names], names)
 
-    return _with_spans(docs, windows).mapInArrow(run, docs.schema)
+    return _with_spans(docs, windows, spans).mapInArrow(run, docs.schema)

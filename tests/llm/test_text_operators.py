@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from impactlog.llm import (
     bpe,
@@ -99,6 +100,15 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert cut.where("doc_id = 1").first().text is None
 
 
+def test_repeated_passages_do_not_depend_on_how_kinds_are_found(docs, monkeypatch):
+    columns = docs.columns
+    clash = docs.withColumn("spans", F.lit("taken")).withColumn("open", F.lit(1))
+    few = {r.doc_id: r.text for r in repeated_passages.strip_repeats(clash, 60, 12).collect()}
+    for rows in (1, 40):
+        monkeypatch.setattr(repeated_passages, "BROADCAST_ROWS", rows)
+        assert {r.doc_id: r.text for r in repeated_passages.strip_repeats(docs, 60, 12).select(columns).collect()} == few
+
+
 def test_repeated_passages_by_words_equal_brute_force(docs, texts):
     n, data = 20, {i: (t or "").encode() for i, t in texts.items()}
     spans = {i: [m.span() for m in re.finditer(rb"[^\t-\r ]+", t)] for i, t in data.items()}
