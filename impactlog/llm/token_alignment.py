@@ -1,8 +1,9 @@
 """Aligning the tokens of two tokenizers over the same texts.
 
-Both tokenizers report which characters of the text a token comes from.  These spans are the
-coarse cuts.  They do not tell where a token ends inside a character, as byte-level tokens and
-byte fallbacks do, so there the decoded bytes since the last sure cut are counted instead.
+The first tokenizer reports which characters of the text a token comes from.  These spans are
+its coarse cuts.  They do not tell where a token ends inside a character, so there the decoded
+bytes since the last sure cut are counted instead.  The second tokenizer's cuts are counted in
+decoded bytes throughout, byte fallbacks included, which costs less than asking for its spans.
 Places where tokens of both sides end cut a text into the smallest groups of tokens that
 cover the same bytes; the two tokens that end there are linked.
 
@@ -106,17 +107,15 @@ class Aligner:
         """(n_a, n_b, n_groups, groups, links) for every text."""
         spaced = [" " + t for t in texts]
         for text, one in zip(spaced, self.a.encode_batch(spaced, add_special_tokens=False)):
-            two = self.b.encode(text[1:], return_type="offset_mapping")
             data = text.encode()
-            a, b = np.array(one.ids, np.int64), np.array(two["ids"], np.int64)
+            a, b = np.array(one.ids, np.int64), self.b.encode(text[1:], return_type="numpy").astype(np.int64)
             if len(text) == 1 or self.bytes_a.joined(a) != data or self.bytes_b.joined(b) != data:
                 yield 0, 0, 0, "", np.zeros(0, np.int64)
                 continue
-            # Byte at which each character starts; the second tokenizer does not count the space in front.
+            # Byte at which each character starts.
             places = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
-            last = lambda spans: np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans))[1::2]
-            ends_a = self.bytes_a.ends(a, places[last(one.offsets)])
-            ends_b = self.bytes_b.ends(b, places[last(two["offsets"]) + 1])
+            last = np.fromiter(chain.from_iterable(one.offsets), np.int64, 2 * len(a))[1::2]
+            ends_a, ends_b = self.bytes_a.ends(a, places[last]), np.cumsum(self.bytes_b.sizes[b])
             _, cut_a, cut_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
             yield len(a), len(b), len(cut_a), self._groups(a, b, cut_a, cut_b), a[cut_a] << 32 | b[cut_b]
 
