@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from impactlog.functions.parse import is_blank, is_finite, token_count
+from impactlog.functions.parse import EVENT_FIELDS, is_blank, is_finite, is_valid_event, token_count
+from impactlog.operators.events import parse_events
 from impactlog.operators.sequence import DEFAULT_ROWS_PER_TASK, ordered_neighbours
 
 _WHITE = " \t\r\n\x0b\x0c"
@@ -207,7 +208,19 @@ def events_by_producer(stats: DataFrame) -> DataFrame:
     ).withColumn("n_invalid", F.col("n_lines") - F.col("n_valid"))
 
 
-def first_of_repeats(df: DataFrame, keys: list[str], id_col: str, usable: F.Column) -> F.Column:
-    """Smallest ``id_col`` among usable rows sharing ``keys``; NULL for unusable rows."""
-    w = Window.partitionBy(*keys)
-    return F.when(usable, F.min(F.when(usable, F.col(id_col))).over(w))
+def recover_damaged_lines(lines: DataFrame) -> DataFrame:
+    """Event lines whose separators are damaged, read as they were meant: (path, line_no, problem, 17 fields).
+
+    Any run of spaces, tabs and non-breaking spaces separates fields here.  A line counts if that makes
+    it a valid event and the strict reading either rejects it (problem 'rejected') or differs in any
+    field ('misread').  ``lines`` holds (path, line_no, line) without headers.
+    """
+    # Only these lines read differently; the others are not parsed.
+    tidy = F.regexp_replace("line", r"[ \t\x{A0}]+", " ")
+    odd = lines.select("path", "line_no", "line").where(tidy != F.col("line"))
+    strict = parse_events(odd).withColumn("usable", is_valid_event())
+    before = [F.struct("usable", *EVENT_FIELDS).alias("strict"), "path", "line_no", tidy.alias("line")]
+    meant = parse_events(strict.select(*before)).where(is_valid_event())
+    differs = ~F.struct(*EVENT_FIELDS).eqNullSafe(F.struct(*[f"strict.{f}" for f in EVENT_FIELDS]))
+    problem = F.when(~F.col("strict.usable"), "rejected").when(differs, "misread").alias("problem")
+    return meant.select("path", "line_no", problem, *EVENT_FIELDS).where("problem IS NOT NULL")

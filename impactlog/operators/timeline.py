@@ -2,12 +2,13 @@
 
 Bin widths depend on the latest valid time.  That maximum is a scalar
 subquery: Spark evaluates the one-row aggregate once and uses the value in the
-main plan, so nothing passes through Python and no join is needed.
+main plan, so nothing passes through Python and no join is needed.  Events are
+thus read twice, so a written table serves these functions best.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from impactlog.operators.events import PAIR
@@ -18,13 +19,18 @@ def max_time(valid: DataFrame) -> DataFrame:
     return valid.agg(F.max("time").alias("max_time"))
 
 
+def bin_width(valid: DataFrame, bins: int) -> Column:
+    """The latest valid time divided by ``bins``, as a value for other expressions; NULL without events."""
+    return valid.agg((F.max("time") / F.lit(float(bins))).alias("_w")).scalar()
+
+
 def with_bin(valid: DataFrame, bins: int, name: str = "bin") -> DataFrame:
     """Adds ``name`` = ceil(time / w) capped at ``bins`` and ``_w`` = max_time / bins.
 
     Bins are right-closed, ((k - 1)w, kw]; time 0 falls in bin 0.  Rows vanish
     when the maximum is not positive.
     """
-    width = valid.agg((F.max("time") / F.lit(float(bins))).alias("_w")).scalar()
+    width = bin_width(valid, bins)
     b = F.least(F.ceil(F.col("time") / width), F.lit(bins)).cast("long")
     return valid.where(width > 0).withColumn("_w", width).withColumn(name, b)
 

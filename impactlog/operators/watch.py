@@ -56,6 +56,18 @@ def pair_watch_gaps(
     )
 
 
+def pair_gap_series_by_request(
+    valid: DataFrame, requests: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK
+) -> DataFrame:
+    """(watch_id, series, event_index, delta_t): the gaps of each request as an overlapping and a clear series.
+
+    A gap belongs to the series of its first event and is left out if that event's overlap is unknown.
+    """
+    known = pair_watch_gaps(valid, requests, rows_per_task).where("is_overlap IS NOT NULL")
+    series = F.when(F.col("is_overlap"), "overlapping").otherwise("clear").alias("series")
+    return known.select("watch_id", series, "event_index", "delta_t")
+
+
 def pair_watch_summary(
     valid: DataFrame, requests: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK
 ) -> DataFrame:

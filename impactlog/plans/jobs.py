@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 
 from impactlog.functions.parse import EVENT_FIELDS
 from impactlog.functions.geometry import KINEMATIC_FIELDS
-from impactlog.operators import approx, gaps as G, graph, kinematics, pairs as P, particles as Q, quality, timeline
+from impactlog.operators import approx, gaps as G, graph, kinematics, pairs as P, particles as Q, places, quality, timeline
 from impactlog.operators.events import core_events, overlap_flags as _overlap_flags, particle_hits, valid_events
 from impactlog.operators.numbering import number_lines
 from impactlog.operators.sequence import DEFAULT_ROWS_PER_TASK
+from impactlog.operators.spread import disturbance_spread as _spread
 from impactlog.operators.watch import normalize_pair_watch as _normalize
+from impactlog.operators.watch import pair_gap_series_by_request as _watch_series
 from impactlog.operators.watch import pair_watch_gaps as _watch_gaps
 from impactlog.operators.watch import pair_watch_summary as _watch_summary
 from impactlog.plans.inputs import events, tables, valid
 from impactlog.session import fresh_folder
 from impactlog.sources import deliveries as D
+from impactlog.sources.written import materialise
 
 # Default ordered pair of the single-pair views: the busiest pair of a typical run.
 DEFAULT_PAIR = (2.0, 7.0)
@@ -111,6 +114,13 @@ def events_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.events_by_producer(_file_stats(spark, data_dir))
 
 
+def recover_damaged_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Writes the recovered events (Parquet) and returns them read back."""
+    t, out = tables(spark, data_dir), out or fresh_folder(spark, "recovered")
+    quality.recover_damaged_lines(D.event_lines(t.log_files, t.log_lines)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def bad_line_quarantine_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable event lines with a reason, not persisted."""
     return quality.bad_lines(events(tables(spark, data_dir), ["p1", "p2", "time"], with_line=True))
@@ -337,18 +347,24 @@ def particle_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.particle_partners(valid(tables(spark, data_dir)))
 
 
-def radius_by_particle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return radius_conflicts(spark, data_dir)
+# --- time -----------------------------------------------------------------------------
 
+def _written_valid(spark, data_dir, fields):
+    """Valid events with some fields, written once: bins need the latest time before they can be counted."""
+    return materialise(valid_events(events(tables(spark, data_dir), fields)), "valid-events")
+
+
+def _written_flags(spark, data_dir):
+    flagged = valid(tables(spark, data_dir), overlap=True).select("p1", "p2", "time", "is_overlap")
+    return materialise(flagged, "flagged-events")
 
-# --- time -----------------------------------------------------------------------------
 
 def max_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.max_time(valid(tables(spark, data_dir)))
 
 
 def time_histogram(spark: SparkSession, data_dir: str, bins: int = 5000) -> DataFrame:
-    return timeline.time_histogram(valid(tables(spark, data_dir)), bins)
+    return timeline.time_histogram(_written_valid(spark, data_dir, ["p1", "p2", "time"]), bins)
 
 
 def phase_histogram(spark: SparkSession, data_dir: str, bins: int = 5000, period: int = 50, divisor: int = 10) -> DataFrame:
@@ -356,16 +372,16 @@ def phase_histogram(spark: SparkSession, data_dir: str, bins: int = 5000, period
 
 
 def events_per_step(spark: SparkSession, data_dir: str, steps: int = 100) -> DataFrame:
-    return timeline.events_per_step(valid(tables(spark, data_dir), overlap=True), steps)
+    return timeline.events_per_step(_written_flags(spark, data_dir), steps)
 
 
 def events_per_rank_step(spark: SparkSession, data_dir: str, steps: int = 100) -> DataFrame:
-    t = tables(spark, data_dir)
-    return timeline.events_per_rank_step(valid(t), D.current_deliveries(t.log_files), steps)
+    valid = _written_valid(spark, data_dir, ["p1", "p2", "time"])
+    return timeline.events_per_rank_step(valid, D.current_deliveries(tables(spark, data_dir).log_files), steps)
 
 
 def overlap_by_time_bin(spark: SparkSession, data_dir: str, bins: int = 5000) -> DataFrame:
-    return timeline.overlap_by_time_bin(valid(tables(spark, data_dir), overlap=True), bins)
+    return timeline.overlap_by_time_bin(_written_flags(spark, data_dir), bins)
 
 
 def cumulative_event_curve(spark: SparkSession, data_dir: str, rows_per_task: int = RPT) -> DataFrame:
@@ -376,6 +392,49 @@ def cumulative_event_curve(spark: SparkSession, data_dir: str, rows_per_task: in
     return timeline.cumulative_event_curve(parse_events(numbered, ["time"]))
 
 
+def granular_temperature(spark: SparkSession, data_dir: str, steps: int = 100) -> DataFrame:
+    return kinematics.granular_temperature(_written_valid(spark, data_dir, kinematics.VELOCITY_FIELDS), steps)
+
+
+# --- places ---------------------------------------------------------------------------
+
+def _placed_events(spark, data_dir):
+    return valid_events(events(tables(spark, data_dir), places.PLACE_FIELDS))
+
+
+def particle_free_flights(
+    spark: SparkSession, data_dir: str, out: str | None = None, rows_per_task: int = RPT
+) -> DataFrame:
+    """Writes the flights table (Parquet) and returns it read back."""
+    out = out or fresh_folder(spark, "flights")
+    places.free_flights(_placed_events(spark, data_dir), rows_per_task).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def particle_snapshots(
+    spark: SparkSession, data_dir: str, out: str | None = None, frames: int = 100, rows_per_task: int = RPT
+) -> DataFrame:
+    """Writes the frames table, one Parquet folder per frame, and returns it read back."""
+    out = out or fresh_folder(spark, "snapshots")
+    found = places.snapshots(_written_valid(spark, data_dir, places.PLACE_FIELDS), frames, rows_per_task)
+    # Whole frames in few files, however many particles one has.
+    found.repartition("frame", F.pmod(F.xxhash64("particle"), F.lit(8))).write.mode("errorifexists").partitionBy("frame").parquet(out)
+    kind = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in found.schema)
+    return spark.read.schema(kind).parquet(out).select(found.columns)
+
+
+def mean_squared_displacement(spark: SparkSession, data_dir: str, lags: int = 100) -> DataFrame:
+    return places.mean_squared_displacement(_written_valid(spark, data_dir, places.PLACE_FIELDS), lags)
+
+
+def collision_density(spark: SparkSession, data_dir: str, side: float = 10.0) -> DataFrame:
+    return places.collision_density(valid(tables(spark, data_dir), overlap=True), side)
+
+
+def disturbance_spread(spark: SparkSession, data_dir: str, source: float = 2.0) -> DataFrame:
+    return _spread(valid(tables(spark, data_dir)), source)
+
+
 # --- approximate ----------------------------------------------------------------------
 
 def approx_distinct_particles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,6 +470,11 @@ def pair_watch_gaps(spark: SparkSession, data_dir: str, rows_per_task: int = RPT
     return _watch_gaps(valid(t, overlap=True), _normalize(t.pair_watch), rows_per_task)
 
 
+def pair_gap_series_by_request(spark: SparkSession, data_dir: str, rows_per_task: int = RPT) -> DataFrame:
+    t = tables(spark, data_dir)
+    return _watch_series(valid(t, overlap=True), _normalize(t.pair_watch), rows_per_task)
+
+
 def pair_watch_summary(spark: SparkSession, data_dir: str, rows_per_task: int = RPT) -> DataFrame:
     t = tables(spark, data_dir)
     return _watch_summary(valid(t), _normalize(t.pair_watch), rows_per_task)

@@ -501,6 +501,85 @@ SELECT p1, p2, count(*) AS n_events, count(normal_speed) AS n_measured,
 FROM cv GROUP BY p1, p2
 """
 
+GRANULAR_TEMPERATURE = BASE + _BINNED.format(bins=100) + """
+, readings AS (
+  SELECT b, w, p1vx AS vx, p1vy AS vy, p1vz AS vz FROM binned
+  UNION ALL SELECT b, w, p2vx, p2vy, p2vz FROM binned
+)
+SELECT b AS step, b * any_value(w) AS step_end, count(*) AS n_readings,
+       (var_pop(vx) + var_pop(vy) + var_pop(vz)) / 3 AS temperature
+FROM readings WHERE isfinite(vx) AND isfinite(vy) AND isfinite(vz) GROUP BY b
+"""
+
+COLLISION_DENSITY = BASE + f"""
+SELECT floor((p1x + p2x) / 2 / 10) * 10 AS cell_x, floor((p1y + p2y) / 2 / 10) * 10 AS cell_y,
+       floor((p1z + p2z) / 2 / 10) * 10 AS cell_z, count(*) AS n_events, count(*) FILTER (WHERE is_overlap) AS n_overlapping
+FROM valid WHERE {" AND ".join(f"isfinite(p{n}{c})" for n in (1, 2) for c in "xyz")} GROUP BY 1, 2, 3
+"""
+
+# Each particle's places, and the first of them at each time.
+_PLACES = """
+, places AS (
+  SELECT p1 AS particle, "time", p1x AS x, p1y AS y, p1z AS z, path, line_no, 1 AS side FROM valid
+  WHERE isfinite(p1x) AND isfinite(p1y) AND isfinite(p1z)
+  UNION ALL SELECT p2, "time", p2x, p2y, p2z, path, line_no, 2 FROM valid
+  WHERE isfinite(p2x) AND isfinite(p2y) AND isfinite(p2z)
+), track AS (
+  SELECT particle, "time", x, y, z, lag("time") OVER w AS t0, lag(x) OVER w AS x0, lag(y) OVER w AS y0, lag(z) OVER w AS z0,
+         row_number() OVER w - 2 AS flight_index
+  FROM (SELECT DISTINCT ON (particle, "time") * FROM places ORDER BY particle, "time", path, line_no, side)
+  WINDOW w AS (PARTITION BY particle ORDER BY "time")
+)
+"""
+
+PARTICLE_FREE_FLIGHTS = BASE + _PLACES + """
+SELECT particle, flight_index, t0 AS start_time, "time" - t0 AS duration,
+       sqrt((x - x0) * (x - x0) + (y - y0) * (y - y0) + (z - z0) * (z - z0)) AS distance
+FROM track WHERE t0 IS NOT NULL
+"""
+
+PARTICLE_SNAPSHOTS = BASE + _PLACES + """
+, frames AS (
+  SELECT i AS frame, i * latest / 100 AS t FROM range(1, 101) r(i), (SELECT max("time") AS latest FROM valid) WHERE latest > 0
+)
+SELECT frame, t AS "time", particle, CASE WHEN t = "time" THEN x ELSE x0 + (x - x0) * (t - t0) / ("time" - t0) END AS x,
+       CASE WHEN t = "time" THEN y ELSE y0 + (y - y0) * (t - t0) / ("time" - t0) END AS y,
+       CASE WHEN t = "time" THEN z ELSE z0 + (z - z0) * (t - t0) / ("time" - t0) END AS z
+FROM frames JOIN track ON t <= "time" AND (t > t0 OR (t0 IS NULL AND t = "time"))
+"""
+
+MEAN_SQUARED_DISPLACEMENT = BASE + _PLACES + """
+, moved AS (
+  SELECT p."time" - s."time" AS elapsed, (p.x - s.x) ** 2 + (p.y - s.y) ** 2 + (p.z - s.z) ** 2 AS squared, w
+  FROM places p JOIN (SELECT DISTINCT ON (particle) * FROM places ORDER BY particle, "time", path, line_no, side) s
+  USING (particle), (SELECT max("time") / 100 AS w FROM valid) WHERE p."time" > s."time" AND w > 0
+)
+SELECT ceil(elapsed / w)::BIGINT AS lag, ceil(elapsed / w) * any_value(w) AS lag_end, count(*) AS n_displacements,
+       avg(squared) AS msd
+FROM moved GROUP BY ceil(elapsed / w)
+"""
+
+PAIR_GAP_SERIES_BY_REQUEST = BASE + """
+SELECT watch_id, CASE WHEN is_overlap THEN 'overlapping' ELSE 'clear' END AS series, event_index, delta_t
+FROM gaps JOIN watch USING (p1, p2)
+WHERE is_overlap IS NOT NULL AND NOT (drop_last AND event_index = n_in_pair - 2)
+"""
+
+RECOVER_DAMAGED_LINES = BASE + f"""
+, tolerant AS (
+  SELECT path, line_no, list_transform(
+    string_split(regexp_replace(line, '[ \\t\\x{{A0}}]+', ' ', 'g'), ' '), lambda t: {_NUM}) AS v
+  FROM evl
+), meant AS (
+  SELECT path, line_no, {_FIELD_LIST} FROM tolerant
+)
+SELECT m.path, m.line_no, CASE WHEN valid.path IS NULL THEN 'rejected' ELSE 'misread' END AS problem,
+       {", ".join(f'm."{f}"' for f in _FIELDS)}
+FROM meant m LEFT JOIN valid USING (path, line_no)
+WHERE m.p1 IS NOT NULL AND m.p2 IS NOT NULL AND isfinite(m."time")
+  AND (valid.path IS NULL OR {" OR ".join(f'm."{f}" IS DISTINCT FROM valid."{f}"' for f in _FIELDS)})
+"""
+
 # Statement per analysis name.
 BY_NAME = {
     name.lower(): sql

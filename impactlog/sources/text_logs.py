@@ -18,10 +18,11 @@ def read_text_logs(spark: SparkSession, path: str) -> DataFrame:
     """(path, file_id, line_no, line) of every line of the text logs under ``path``.
 
     ``line_no`` is 1-based within each file; ``file_id`` is a hash of the file
-    path, since each text file is its own (current) delivery.  Lines keep
-    their text unchanged except for the line terminator.
+    path, since each text file is its own (current) delivery.  A folder is
+    searched with all folders below it.  Only a line feed ends a line; the rest
+    of its text, carriage returns included, stays as it is.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mono"),
