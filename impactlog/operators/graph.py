@@ -1,4 +1,6 @@
-"""Connected components by alternating large-star and small-star steps.
+"""The network of collisions: components, cores and triangles.
+
+Connected components come from alternating large-star and small-star steps.
 
 A large-star step links every node's larger neighbours to its smallest one, a small-star
 step links its smaller neighbours and itself to the smallest.  Both keep components
@@ -13,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from impactlog.session import shared_root
+from impactlog.sources.written import materialise
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -80,3 +83,65 @@ def overlap_clusters_by_step(valid: DataFrame, width: float = 5.0) -> DataFrame:
     return connected_components(edges, nodes, ["step"]).select(
         "step", F.col("node").alias("particle"), F.col("component").alias("cluster"), "size"
     )
+
+
+def _meetings(valid: DataFrame) -> DataFrame:
+    """(a, b, met_at) for every two different particles that met, a < b, and when they first did."""
+    pairs = valid.where("p1 <> p2").select(F.least("p1", "p2").alias("a"), F.greatest("p1", "p2").alias("b"), "time")
+    return pairs.groupBy("a", "b").agg(F.min("time").alias("met_at"))
+
+
+def collision_cores(valid: DataFrame) -> DataFrame:
+    """(particle, core): the largest k so that the particle is in a set whose members each met k others of it.
+
+    Every particle starts with its number of partners and is lowered, again and again, to the largest
+    h for which h partners still have h or more.  That ends at the cores.  Partners are counted by
+    their value before they are brought together, so a busy particle costs no more rows than it has
+    different values around it.  Particles seen only with themselves have core 0.
+    """
+    met = _meetings(valid)
+    links = materialise(met.select("a", "b").unionByName(met.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
+    cores = materialise(links.groupBy("a").agg(F.count("*").alias("core")), "cores")
+    descending = Window.partitionBy("a").orderBy(F.desc("value"))
+    while True:
+        own, others = cores.withColumnRenamed("core", "own"), cores.select(F.col("a").alias("b"), F.col("core").alias("other"))
+        # More than its own value counts as that value, since no particle is ever raised.
+        values = links.join(others, "b").join(own, "a").groupBy("a", "own", F.least("own", "other").alias("value")).count()
+        reach = F.least(F.col("value"), F.sum("count").over(descending))
+        lowered = values.select("a", "own", reach.alias("reach")).groupBy("a", "own").agg(F.max("reach").alias("core"))
+        lowered = materialise(lowered, "cores")
+        if lowered.where("core < own").isEmpty():
+            break
+        cores = lowered.select("a", "core")
+    everyone = valid.select(F.explode(F.array("p1", "p2")).alias("particle")).distinct()
+    found = everyone.join(cores.withColumnRenamed("a", "particle"), "particle", "left")
+    return found.select("particle", F.coalesce("core", F.lit(0)).cast("long").alias("core"))
+
+
+def collision_triangles(valid: DataFrame) -> DataFrame:
+    """(low, mid, high, closed_at) for every three particles that all met, and when the last two of them did.
+
+    Links point from the particle with fewer partners to the one with more.  Then no particle points to
+    more than the square root of twice the number of links, however busy it is, and a triangle is a link whose
+    ends both point to the same third particle.
+    """
+    met = materialise(_meetings(valid), "meetings")
+    degree = met.select(F.explode(F.array("a", "b")).alias("particle")).groupBy("particle").count()
+    rank = lambda end: degree.select(F.col("particle").alias(end), F.struct("count", "particle").alias(f"rank_{end}"))
+    up = F.col("rank_a") < F.col("rank_b")
+    links = met.join(rank("a"), "a").join(rank("b"), "b").select(
+        F.when(up, F.col("a")).otherwise(F.col("b")).alias("tail"), F.when(up, F.col("b")).otherwise(F.col("a")).alias("head")
+    )
+    links = materialise(links, "directed-links")
+    heads = links.groupBy("tail").agg(F.collect_list("head").alias("heads"))
+    third = F.explode(F.array_intersect("heads", "further")).alias("third")
+    closed = (
+        links.join(heads, "tail")
+        .join(heads.select(F.col("tail").alias("head"), F.col("heads").alias("further")), "head")
+        .select("tail", "head", third)
+        .select(F.sort_array(F.array("tail", "head", "third")).alias("t"))
+        .select(F.col("t")[0].alias("low"), F.col("t")[1].alias("mid"), F.col("t")[2].alias("high"))
+    )
+    side = lambda a, b: met.select(F.col("a").alias(a), F.col("b").alias(b), F.col("met_at").alias(f"{a}_{b}"))
+    timed = closed.join(side("low", "mid"), ["low", "mid"]).join(side("low", "high"), ["low", "high"]).join(side("mid", "high"), ["mid", "high"])
+    return timed.select("low", "mid", "high", F.greatest("low_mid", "low_high", "mid_high").alias("closed_at"))

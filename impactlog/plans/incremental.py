@@ -4,7 +4,8 @@ The events store holds parsed lines and a log of merged deliveries, both as tabl
 complete parts (``sources/parts.py``).  The events table is the view that keeps, per path,
 only the lines of the newest delivery in the log.  Lines are written before their
 deliveries are logged: a stop in between leaves lines that the view ignores, and the next
-run writes and logs them again.  A delivery in the log is never merged twice.
+run writes and logs them again.  The log says how many lines of a delivery were merged, and
+a delivery of which more have landed since is merged again, so late lines are never lost.
 
 The gaps table is kept the same way.  A refresh recomputes the pairs whose events changed,
 in deliveries not refreshed before or in those that they supersede, and writes them as a
@@ -25,8 +26,9 @@ from impactlog.session import fresh_folder
 from impactlog.sources.deliveries import current_file_ids, dedupe_lines
 from impactlog.sources.parts import add_part, listed_parts, read_parts
 from impactlog.sources.tables import LogTables
+from impactlog.sources.written import materialise
 
-_DELIVERIES = "file_id long, path string, opened_at timestamp"
+_DELIVERIES = "file_id long, path string, opened_at timestamp, n_lines long"
 _LINES = "path string, file_id long, line_no long, " + ", ".join(f"{f} double" for f in EVENT_FIELDS)
 _GAPS = "p1 double, p2 double, event_index long, delta_t double, version long"
 
@@ -42,8 +44,9 @@ def landing_batches(log_files: DataFrame, batches: int) -> list[DataFrame]:
 
 
 def merged_deliveries(spark: SparkSession, store: str) -> DataFrame:
-    """(file_id, path, opened_at) of every delivery merged into the store."""
-    return read_parts(spark, f"{store}/deliveries", _DELIVERIES)
+    """(file_id, path, opened_at, n_lines) of every delivery merged into the store; headers do not count."""
+    entries = read_parts(spark, f"{store}/deliveries", _DELIVERIES)
+    return entries.groupBy("file_id", "path", "opened_at").agg(F.max("n_lines").alias("n_lines"))
 
 
 def events_view(spark: SparkSession, store: str) -> DataFrame:
@@ -58,19 +61,25 @@ def events_view(spark: SparkSession, store: str) -> DataFrame:
 
 
 def merge_deliveries(spark: SparkSession, store: str, deliveries: DataFrame, log_lines: DataFrame) -> None:
-    """Merge those of ``deliveries`` that the store does not hold yet, in one pass over the lines."""
+    """Merge those of ``deliveries`` that the store lacks, or of which it lacks lines, in one pass over the lines."""
+    merged = merged_deliveries(spark, store).select("file_id", F.col("n_lines").alias("n_merged"))
+    landed = log_lines.where("line_no > 1").groupBy("file_id").agg(F.countDistinct("line_no").alias("n_landed"))
     new = (
         deliveries.select("file_id", "path", F.col("opened_at").cast("timestamp").alias("opened_at"))
-        .join(merged_deliveries(spark, store).select("file_id"), "file_id", "left_anti")
         .dropDuplicates(["file_id"])
+        .join(merged, "file_id", "left")
+        .join(landed, "file_id", "left")
+        .withColumn("n_lines", F.coalesce("n_landed", F.lit(0)))
+        .where("n_merged IS NULL OR n_lines > n_merged")
     )
+    new = materialise(new.select("file_id", "path", "opened_at", "n_lines"), "new-deliveries")
     if new.isEmpty():
         return
-    lines = dedupe_lines(log_lines.where(F.col("line_no") > 1).join(new.select("file_id"), "file_id", "left_semi"))
+    lines = dedupe_lines(log_lines.where("line_no > 1").join(new.select("file_id"), "file_id", "left_semi"))
     parsed = parse_events(lines.join(new.select("file_id", "path"), "file_id"))
     version = len(listed_parts(spark, f"{store}/deliveries"))
     add_part(parsed.select("path", "file_id", "line_no", *EVENT_FIELDS), f"{store}/lines", version)
-    add_part(new.select("file_id", "path", "opened_at"), f"{store}/deliveries", version)
+    add_part(new, f"{store}/deliveries", version)
 
 
 def incremental_event_load(spark: SparkSession, data_dir: str, store: str | None = None, batches: int = 3) -> DataFrame:
@@ -101,8 +110,8 @@ def incremental_pair_gaps(
 def refresh_gaps(spark: SparkSession, store: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> None:
     """Recompute the gaps of pairs touched by merged deliveries that no refresh has covered."""
     merged = merged_deliveries(spark, store)
-    done = read_parts(spark, f"{store}/refreshed", "file_id long")
-    pending = merged.join(done, "file_id", "left_anti")
+    done = read_parts(spark, f"{store}/refreshed", "file_id long, n_lines long")
+    pending = merged.join(done, ["file_id", "n_lines"], "left_anti")
     if pending.isEmpty():
         return
     # Earlier deliveries of the same paths count too: their pairs may lose events.
@@ -115,7 +124,7 @@ def refresh_gaps(spark: SparkSession, store: str, rows_per_task: int = DEFAULT_R
     marks = touched.select(*PAIR, F.lit(None).cast("long").alias("event_index"), F.lit(None).cast("double").alias("delta_t"))
     version = len(listed_parts(spark, f"{store}/gaps"))
     add_part(fresh.unionByName(marks).withColumn("version", F.lit(version).cast("long")), f"{store}/gaps", version)
-    add_part(pending.select("file_id"), f"{store}/refreshed", version)
+    add_part(pending.select("file_id", "n_lines"), f"{store}/refreshed", version)
 
 
 def gaps_view(spark: SparkSession, store: str) -> DataFrame:

@@ -446,7 +446,15 @@ def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_pairs_per_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_pairs_per_step(valid(tables(spark, data_dir)))
+    return approx.approx_distinct_pairs_per_step(_written_valid(spark, data_dir, ["p1", "p2", "time"]))
+
+
+def distinct_particles_by_range(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Writes one sketch per time step (Parquet) and answers all ranges of steps from them."""
+    out = out or fresh_folder(spark, "particle-sketches")
+    sketches = approx.particle_sketches(_written_valid(spark, data_dir, ["p1", "p2", "time"]))
+    sketches.write.mode("errorifexists").parquet(out)
+    return approx.distinct_particles_by_range(spark.read.parquet(out))
 
 
 # --- graphs ---------------------------------------------------------------------------
@@ -459,6 +467,14 @@ def overlap_clusters_by_step(spark: SparkSession, data_dir: str, width: float =
     return graph.overlap_clusters_by_step(valid(tables(spark, data_dir), overlap=True), width)
 
 
+def collision_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.collision_cores(valid(tables(spark, data_dir)))
+
+
+def collision_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.collision_triangles(valid(tables(spark, data_dir)))
+
+
 # --- pair watch -----------------------------------------------------------------------
 
 def normalize_pair_watch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,16 @@ def test_loads_resume_and_follow_redeliveries(spark, tmp_path):
     assert {(r.path, r.file_id) for r in events.collect()} == {("p", 3), ("q", 2)} and events.count() == 5
 
 
+def test_lines_that_land_after_a_merge_are_not_lost(spark, tmp_path):
+    half = {1: ("p", 0, ["h", "e 1 2 1"]), 2: ("q", 0, ["h"])}
+    store, whole = str(tmp_path / "store"), _write(spark, tmp_path / "b", FIRST)
+    assert _rows(incremental.incremental_pair_gaps(spark, _write(spark, tmp_path / "a", half), store)) == []
+    # The same deliveries, of which more lines have landed by now.
+    assert _rows(incremental.incremental_pair_gaps(spark, whole, store)) == [(1, 2, 0, 1), (1, 2, 1, 2), (3, 4, 0, 4)]
+    events = _rows(incremental.incremental_event_load(spark, whole, store))
+    assert len(events) == 5 and str(events) == str(_rows(incremental.incremental_event_load(spark, whole)))
+
+
 def test_streams_retract_superseded_deliveries(spark, tmp_path):
     import shutil
 
