@@ -23,12 +23,14 @@ import html as entities
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from impactlog.sources.written import materialise
+
 #: Elements without end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text runs on with the text around them; all others are blocks.
@@ -45,6 +47,11 @@ MARKS = frozenset(
     "promotion related reply replies respond share sharing sidebar skip social sponsor sponsored subscribe toolbar "
     "complementary contentinfo".split()
 )
+#: Words that say where or what kind of box an element is, and may stand beside a mark.
+PLAIN = frozenset(
+    "area articles bar block bottom box button buttons column container content global group icons inner items left links "
+    "list main outer page panel posts primary right secondary section site stories top widget widgets wrap wrapper".split()
+)
 #: First words of class names that describe a layout, such as ``has-sidebar``.
 STATES = frozenset("has have is no not with without".split())
 #: Elements whose ids are often made from their heading.
@@ -58,6 +65,12 @@ ENDS_PARAGRAPH = frozenset(
 )
 MIN_PAGES = 3
 CONSTANT = 0.8
+#: Elements nested deeper are read as if they stood side by side at this depth, as browsers do.
+MAX_DEPTH = 200
+#: Characters of model pages that may be sent to every executor.
+BROADCAST_CHARACTERS = 1 << 26
+#: Shares of a host's pages that are joined with its model page apart from each other.
+SHARES = 32
 
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -84,6 +97,11 @@ class Node:
     def children(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
 
+    @cached_property
+    def shape(self) -> tuple:
+        """The tags of a node and of all below it."""
+        return self.tag, tuple(c.shape for c in self.children)
+
     @property
     def own_text(self) -> str:
         """The text of a block without that of blocks inside it; inline elements have none of their own."""
@@ -98,13 +116,18 @@ class Node:
 
 
 def _marked(tag: str, attributes: str, inside: bool) -> bool:
-    """Whether class, id or role name text beside the article; ``inside`` an article every word of a name must."""
+    """Whether class, id or role name text beside the article.
+
+    Every word of a name must be a mark or a plain one; ``inside`` an article all must be marks.
+    """
     for m in _MARK.finditer(attributes):
         if m[1].lower() == "id" and tag in TITLED:
             continue
         for name in (m[2] or m[3] or m[4] or "").lower().split():
-            found = [w in MARKS for w in re.split(r"[_-]+", name) if w]
-            if (all(found) if inside else any(found)) and found and re.split(r"[_-]", name)[0] not in STATES:
+            words = [w for w in re.split(r"[_-]+", name) if w]
+            marks = [w for w in words if w in MARKS]
+            others = [w for w in words if w not in MARKS]
+            if marks and words[0] not in STATES and (not others if inside else PLAIN.issuperset(others)):
                 return True
     return False
 
@@ -124,6 +147,20 @@ def _reopen(root: Node, hidden: list[tuple[Node, list[Node]]]) -> None:
                 wrapper.aside = False
 
 
+def _innermost(stack: list[Node]) -> Node:
+    """The element that takes the next text.  Below ``MAX_DEPTH``, inline elements leave it to their block."""
+    i = len(stack) - 1
+    while i >= MAX_DEPTH and stack[i].tag in INLINE:
+        if stack[i].aside:
+            return Node("dropped")
+        i -= 1
+    if i >= MAX_DEPTH and stack[MAX_DEPTH - 1].parts[-1] is not stack[i]:
+        # Other deep blocks came in between, so the text goes on in a new one beside them.
+        stack[i] = Node(stack[i].tag, stack[i].aside, number=stack[i].number)
+        stack[MAX_DEPTH - 1].parts.append(stack[i])
+    return stack[i]
+
+
 def parse(page: str) -> Node:
     """The tree of a page; nodes are numbered in page order."""
     root = Node("html")
@@ -131,7 +168,7 @@ def parse(page: str) -> Node:
     hidden = []
     for piece in _PIECE.finditer(page):
         if piece.start() > done:
-            stack[-1].parts.append(entities.unescape(page[done : piece.start()]))
+            _innermost(stack).parts.append(entities.unescape(page[done : piece.start()]))
         done = piece.end()
         name = piece[3] or piece[6]
         if not name:
@@ -157,8 +194,14 @@ def parse(page: str) -> Node:
         named = tag in ASIDE and not (tag == "header" and inside)
         attributes = piece[4] or piece[7]
         marked = bool(attributes) and tag not in ("article", "main") and _marked(tag, attributes, inside)
-        node = Node(tag, named or marked, number=count)
-        stack[-1].parts.append(node)
+        deep = len(stack) >= MAX_DEPTH
+        node = Node(tag, named or marked or (deep and stack[-1].aside), number=count)
+        if not deep:
+            stack[-1].parts.append(node)
+        elif tag not in INLINE:
+            stack[MAX_DEPTH - 1].parts.append(node)
+        elif tag in ("br", "td", "th"):
+            _innermost(stack).parts.append(" ")
         if tag in PAGE_PARTS:
             for wrapper in stack:
                 if wrapper.tag == "form":
@@ -168,7 +211,7 @@ def parse(page: str) -> Node:
         if tag not in VOID:
             stack.append(node)
     if done < len(page):
-        stack[-1].parts.append(entities.unescape(page[done:]))
+        _innermost(stack).parts.append(entities.unescape(page[done:]))
     if hidden:
         _reopen(root, hidden)
     return root
@@ -185,30 +228,43 @@ def _close(stack: list[Node], tags: set[str], within: set[str]) -> None:
                 return
 
 
-def _shape(node: Node) -> tuple:
-    return node.tag, tuple(_shape(c) for c in node.children)
+def _best(sizes: list[list[int]]) -> list[list[int]]:
+    """``best[i][j]``: the largest sum of ``sizes`` along pairs in order from the first i rows and j columns."""
+    best = [[0] * (len(sizes[0]) + 1)]
+    for row in sizes:
+        above, line = best[-1], [0]
+        for j, size in enumerate(row):
+            line.append(max(above[j + 1], line[j], above[j] + size))
+        best.append(line)
+    return best
+
 
+def _sizes(a: list[tuple], b: list[tuple]) -> list[list[int]]:
+    """How many pairs each two shapes have in their matching; equal shapes are compared once."""
+    known = {(x, y): _common(x, y) for x in set(a) for y in set(b)}
+    return [[known[x, y] for y in b] for x in a]
 
-def match(model: Node, page: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching of two nodes: the number of pairs, and the pairs."""
-    if model.tag != page.tag:
-        return 0, []
+
+def _common(a: tuple, b: tuple) -> int:
+    if a[0] != b[0]:
+        return 0
+    return 1 + (_best(_sizes(a[1], b[1]))[-1][-1] if a[1] and b[1] else 0)
+
+
+def match(model: Node, page: Node) -> list[tuple[Node, Node]]:
+    """Simple tree matching of two nodes with equal tags: the pairs of the largest matching."""
     a, b, pairs = model.children, page.children, [(model, page)]
     # Equal subtrees at either end always belong to a best matching.
-    while a and b and _shape(a[0]) == _shape(b[0]):
-        pairs += match(a[0], b[0])[1] if a[0].children else [(a[0], b[0])]
-        a, b = a[1:], b[1:]
-    tail: list[tuple[Node, Node]] = []
-    while a and b and _shape(a[-1]) == _shape(b[-1]):
-        tail = (match(a[-1], b[-1])[1] if a[-1].children else [(a[-1], b[-1])]) + tail
-        a, b = a[:-1], b[:-1]
-    if a and b:
-        found = [[match(x, y) for y in b] for x in a]
-        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-        for i in range(len(a)):
-            for j in range(len(b)):
-                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + found[i][j][0])
-        i, j, middle = len(a), len(b), []
+    start, end = 0, 0
+    while start < min(len(a), len(b)) and a[start].shape == b[start].shape:
+        start += 1
+    while end < min(len(a), len(b)) - start and a[-1 - end].shape == b[-1 - end].shape:
+        end += 1
+    aligned = [(i, i) for i in range(start)] + [(len(a) - i, len(b) - i) for i in range(end, 0, -1)]
+    i, j = len(a) - end - start, len(b) - end - start
+    if i and j:
+        sizes = _sizes([x.shape for x in a[start : start + i]], [y.shape for y in b[start : start + j]])
+        best = _best(sizes)
         while i and j:
             if best[i][j] == best[i - 1][j]:
                 i -= 1
@@ -216,10 +272,10 @@ def match(model: Node, page: Node) -> tuple[int, list[tuple[Node, Node]]]:
                 j -= 1
             else:
                 i, j = i - 1, j - 1
-                middle = found[i][j][1] + middle
-        pairs += middle
-    pairs += tail
-    return len(pairs), pairs
+                aligned.append((start + i, start + j))
+    for i, j in aligned:
+        pairs += match(a[i], b[j]) if a[i].children else [(a[i], b[j])]
+    return pairs
 
 
 _model = lru_cache(maxsize=64)(parse)
@@ -227,7 +283,7 @@ _model = lru_cache(maxsize=64)(parse)
 
 def evidence(model: str, page: str) -> list[tuple[int, bool]]:
     """(model node, text is the same) for aligned nodes with text; nothing for a near copy of the model."""
-    seen = [(a.number, a.own_text, b.own_text) for a, b in match(_model(model), parse(page))[1]]
+    seen = [(a.number, a.own_text, b.own_text) for a, b in match(_model(model), parse(page))]
     seen = [(n, x, x == y) for n, x, y in seen if x and y]
     size = sum(len(x) for _, x, _ in seen)
     if sum(len(x) for _, x, same in seen if same) > size / 2:
@@ -240,7 +296,7 @@ def main_text(page: str, model: str | None = None, template: frozenset[int] = fr
     root = parse(page)
     constant = set()
     if model is not None and template:
-        constant = {id(b) for a, b in match(_model(model), root)[1] if a.number in template and a.own_text == b.own_text}
+        constant = {id(b) for a, b in match(_model(model), root) if a.number in template and a.own_text == b.own_text}
     blocks: list[list[str]] = [[]]
 
     def walk(node: Node, inside: bool, fixed: bool = False) -> None:
@@ -270,6 +326,19 @@ def _has_article(node: Node) -> bool:
     return not node.aside and (node.tag in ("article", "main") or any(map(_has_article, node.children)))
 
 
+def _beside_model(pages: DataFrame, models: DataFrame, how: str) -> DataFrame:
+    """Each page with the model page of its host, without moving pages if the model pages are small together.
+
+    If they are not, the pages of a host are spread over ``SHARES`` groups, each with a copy of the model.
+    """
+    size = models.agg(F.sum(F.length("model"))).first()[0] or 0
+    if size <= BROADCAST_CHARACTERS:
+        return pages.join(F.broadcast(models), "host", how)
+    spread = pages.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)))
+    copies = models.withColumn("share", F.explode(F.array(*[F.lit(i).cast("long") for i in range(SHARES)])))
+    return spread.join(copies, ["host", "share"], how)
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The rows of ``pages`` (page_id, url, html) as (page_id, url, text)."""
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
@@ -291,7 +360,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 sums = {}
         yield _counts(sums)
 
-    counts = usable.join(models, "host").select("host", "model", "html").mapInArrow(compare, "host string, node int, seen long, same long")
+    models = materialise(models, "model-pages")
+    counts = _beside_model(usable, models, "inner").select("host", "model", "html").mapInArrow(compare, "host string, node int, seen long, same long")
     constant = (
         counts.groupBy("host", "node")
         .agg(F.sum("seen").alias("seen"), F.sum("same").alias("same"))
@@ -309,7 +379,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(wrappers, "host", "left").drop("host").mapInArrow(extract, f"page_id {kind}, url string, text string")
+    beside = _beside_model(pages, materialise(wrappers, "page-templates"), "left")
+    return beside.select("page_id", "url", "html", "model", "template").mapInArrow(extract, f"page_id {kind}, url string, text string")
 
 
 def _counts(sums: dict[tuple[str, int], list[int]]) -> pa.RecordBatch:

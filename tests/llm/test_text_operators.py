@@ -296,6 +296,30 @@ def test_wrappers_and_headings_keep_their_text(page, text):
     assert html_extraction.main_text(page) == text
 
 
+def test_names_with_other_words_keep_their_text():
+    assert html_extraction.main_text("<div class='post-content share-price'><p>Up again</p></div>") == "Up again"
+    assert html_extraction.main_text("<div class='post-header'><h1>Title</h1></div><p class=site-footer>x</p>") == "Title"
+
+
+def test_deep_pages_and_many_different_paragraphs():
+    n = 10_000
+    deep = "<article>" + "<div>" * n + "in <b>the</b> middle<p>below" + "</p>after" + "</div>" * n + "<p>end</p></article><nav>x</nav>"
+    assert html_extraction.main_text(deep) == "in the middle\nbelow\nafter\nend"
+    rows = lambda tags: "".join(f"<p><{t}>w{i}</{t}></p>" for i, t in enumerate(tags))
+    one, other = rows(["b", "i", "u"] * 300), rows(["i", "i", "b", "u"] * 220)
+    assert html_extraction.evidence(one, other)
+
+
+def test_pages_beside_large_model_pages(spark, monkeypatch):
+    rows = [(i, f"http://h{i % 3}.example/{i}", f"<div>Same line</div><div>{'own ' * 9}{i}</div>") for i in range(60)]
+    pages = spark.createDataFrame([*rows, (99, None, None)], "page_id long, url string, html string")
+    small = sorted(html_extraction.extract_main_text(pages).collect())
+    monkeypatch.setattr(html_extraction, "BROADCAST_CHARACTERS", 0)
+    assert sorted(html_extraction.extract_main_text(pages).collect()) == small
+    assert {r.text for r in small if r.page_id < 99} == {f"{'own ' * 9}{i}" for i in range(60)}
+
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert jaccard_join.near_duplicates(none).count() == 0
