@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from impactlog.sources.written import materialise
+from impactlog.sources.written import materialise, small_side
 
 #: Elements without end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -345,6 +345,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     usable = pages.where("html is not null and page_id is not null")
     first = usable.groupBy("host").agg(F.min_by("page_id", F.struct(F.xxhash64("page_id"), "page_id")).alias("page_id"))
+    first = small_side(materialise(first, "model-page-ids"))
     models = usable.join(first, ["host", "page_id"]).groupBy("host").agg(F.min("html").alias("model"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
