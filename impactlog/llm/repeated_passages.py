@@ -182,56 +182,90 @@ def _looked_up(rows: DataFrame, kinds: DataFrame, inside: bool = True) -> DataFr
     return rows.mapInArrow(run, rows.schema)
 
 
-def _decide(intervals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Repeated intervals, and one of each kind among those that share a core but differ in extent."""
+def _kinds(intervals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Kinds of intervals that occur more than once, and one interval of each kind whose core others share."""
     kinds = intervals.groupBy("core", "extent").agg(
         F.count("*").alias("times"), F.min(F.struct("doc_id", "first", "last", "anchor")).alias("one")
     )
     kinds = materialise(kinds, "passage-kinds")
     mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
-    repeated = _of_kinds(intervals, kinds.where("times > 1"), "core", "extent")
-    return repeated.select("doc_id", "first", "last"), kinds.join(mixed, "core").select("one.*")
+    return kinds.where("times > 1").select("core", "extent", "times"), kinds.join(mixed, "core").select("one.*")
 
 
-def repeated_starts(docs: DataFrame, window: Window) -> DataFrame:
-    """Where passages start that also start elsewhere: (doc_id, first, last), counted in bytes or words."""
-    width = ANCHOR_WORDS if window.by_words else ANCHOR
+@dataclass(frozen=True)
+class Repeats:
+    """Passages of one window that occur elsewhere too.
+
+    ``known`` holds the extents of repeated intervals in order, to be met again in any text; ``starts``
+    has (doc_id, first, last) of the passages that they leave out, counted in bytes or words.
+    """
+
+    window: Window
+    known: np.ndarray
+    starts: DataFrame
+
+
+def _anchored(part: Slice, window: Window) -> tuple[Slice, tuple[np.ndarray, ...]]:
+    units, rolling = window.units(part)
+    return units, anchored_intervals(units, rolling, window.length, ANCHOR_WORDS if window.by_words else ANCHOR)
+
+
+def find_repeats(docs: DataFrame, window: Window) -> Repeats:
+    """All passages in ``docs`` that start at more than one place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, rolling in map(window.units, slices(batches)):
-            yield _rows(part, *anchored_intervals(part, rolling, window.length, width))
+        for part in slices(batches):
+            units, found = _anchored(part, window)
+            yield _rows(units, *found)
 
     intervals = materialise(docs.mapInArrow(run, _INTERVAL), "passage-intervals")
-    repeated, open_rows = _decide(intervals)
-    intervals = materialise(_cut(open_rows, docs, BAND, window), "passage-intervals")
-    more, open_rows = _decide(intervals)
+    repeated, open_rows = _kinds(intervals)
+    pieces = materialise(_cut(open_rows, docs, BAND, window), "passage-intervals")
+    again, open_rows = _kinds(pieces)
     # A single start has its whole string as core, so counting the cores decides it.
     single = materialise(_cut(open_rows, docs, 1, window).select("doc_id", "first", "last", "core"), "passage-starts")
-    again = materialise(single.groupBy("core").agg(F.count("*").alias("times")).where("times > 1"), "passage-kinds")
-    last = _of_kinds(single, again, "core").select("doc_id", "first", "last")
-    return repeated.unionByName(more).unionByName(last)
-
-
-def _with_spans(docs: DataFrame, windows: list[Window], name: str) -> DataFrame:
-    """``docs`` with the repeated starts of each text, for every window, as list column ``name``."""
+    twice = materialise(single.groupBy("core").agg(F.count("*").alias("times")).where("times > 1"), "passage-kinds")
+    places = ["doc_id", "first", "last"]
+    starts = _of_kinds(pieces, again, "core", "extent").select(places).unionByName(_of_kinds(single, twice, "core").select(places))
+    known = np.zeros(0, np.int64)
+    if repeated.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        # One row per kind instead of one per copy: the last pass over the texts finds the copies again.
+        known = np.sort(repeated.select("extent").toPandas()["extent"].to_numpy(np.int64))
+    else:
+        starts = starts.unionByName(_of_kinds(intervals, repeated, "core", "extent").select(places))
+    return Repeats(window, known, starts)
+
+
+def _with_spans(docs: DataFrame, windows: list[Window], name: str) -> tuple[DataFrame, list[tuple[Window, np.ndarray]]]:
+    """``docs`` with the places of repeated passages as list column ``name``, and what to look up besides."""
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    starts = [repeated_starts(ids, w).withColumn("window", F.lit(i)) for i, w in enumerate(windows)]
+    found = [find_repeats(ids, w) for w in windows]
+    starts = [r.starts.withColumn("window", F.lit(i)) for i, r in enumerate(found)]
     spans = _per_document(reduce(DataFrame.unionByName, starts), name, "first", "last", "window")
-    return docs.join(spans, "doc_id", "left")
+    return docs.join(spans, "doc_id", "left"), [(r.window, r.known) for r in found]
 
 
-def _removed(part: Slice, windows: list[Window], name: str) -> np.ndarray:
-    """Which bytes of the slice some repeated passage covers, by the lists in column ``name``."""
+def _removed(part: Slice, repeats: list[tuple[Window, np.ndarray]], name: str) -> np.ndarray:
+    """Which bytes of the slice some repeated passage covers: those listed in column ``name`` and known intervals."""
     lists = part.column(name)
     row = np.repeat(np.arange(len(part)), lists.value_lengths().fill_null(0).to_numpy())
     first, last, kind = (lists.flatten().field(i).to_numpy().astype(np.int64) for i in range(3))
     depth = np.zeros(len(part.data) + 1, np.int32)
-    for i, window in enumerate(windows):
-        own = kind == i
-        if own.any():
-            begin, end = window.bytes_covered(part, row[own], first[own], last[own])
+
+    def cover(window: Window, row: np.ndarray, first: np.ndarray, last: np.ndarray) -> None:
+        if len(row):
+            begin, end = window.bytes_covered(part, row, first, last)
             np.add.at(depth, begin, 1)
             np.add.at(depth, end, -1)
+
+    for i, (window, known) in enumerate(repeats):
+        cover(window, row[kind == i], first[kind == i], last[kind == i])
+        if len(known):
+            units, (at, begin, end, _, _, extent) = _anchored(part, window)
+            extent = extent.astype(np.uint64).view(np.int64)
+            met = known[np.minimum(np.searchsorted(known, extent), len(known) - 1)] == extent
+            text = units.offsets[at[met]]
+            cover(window, at[met], begin[met] - text, end[met] - text)
     return np.cumsum(depth[:-1]) > 0
 
 
@@ -246,11 +280,12 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     ``kept`` holds the remaining bytes; ``n_spans`` counts the maximal removed runs.
     """
-    windows = [Window(length)]
+    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    placed, repeats = _with_spans(narrow, [Window(length)], "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            gone = _removed(part, windows, "spans")
+            gone = _removed(part, repeats, "spans")
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
             heads = part.offsets[:-1][part.lengths > 0]
@@ -262,9 +297,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return _with_spans(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), windows, "spans").mapInArrow(
-        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    return placed.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def strip_repeats(docs: DataFrame, length: int = 400, n_words: int | None = None) -> DataFrame:
@@ -276,12 +309,13 @@ def strip_repeats(docs: DataFrame, length: int = 400, n_words: int | None = None
     names = docs.columns
     spans = max(names, key=len) + "_spans"  # No column of the documents has so long a name.
     windows = [Window(length)] + ([Window(n_words, by_words=True)] if n_words else [])
+    placed, repeats = _with_spans(docs, windows, spans)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            texts = [t.decode("utf-8", "ignore") for t in _remaining(part, _removed(part, windows, spans))]
+            texts = [t.decode("utf-8", "ignore") for t in _remaining(part, _removed(part, repeats, spans))]
             known = part.column("text").is_valid()
             left = pc.if_else(known, pa.array(texts, pa.string()), pa.scalar(None, pa.string()))
             yield pa.RecordBatch.from_arrays([left if c == "text" else part.column(c) for c in names], names)
 
-    return _with_spans(docs, windows, spans).mapInArrow(run, docs.schema)
+    return placed.mapInArrow(run, docs.schema)
