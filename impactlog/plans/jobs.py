@@ -431,6 +431,10 @@ def collision_density(spark: SparkSession, data_dir: str, side: float = 10.0) ->
     return places.collision_density(valid(tables(spark, data_dir), overlap=True), side)
 
 
+def near_contacts(spark: SparkSession, data_dir: str, within: float = 1.0, reach: float = 5.0) -> DataFrame:
+    return places.near_contacts(_written_valid(spark, data_dir, places.PLACE_FIELDS), within, reach)
+
+
 def disturbance_spread(spark: SparkSession, data_dir: str, source: float = 2.0) -> DataFrame:
     return _spread(valid(tables(spark, data_dir)), source)
 

@@ -20,13 +20,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from impactlog.functions.geometry import is_overlap
 from impactlog.functions.parse import EVENT_FIELDS, is_valid_event
 from impactlog.operators.events import parse_events
+from impactlog.operators.gaps import join_episodes
 from impactlog.operators.quality import bad_lines
 from impactlog.session import fresh_folder
 from impactlog.sources.deliveries import current_file_ids
 from impactlog.sources.parts import add_part, read_parts
 from impactlog.sources.tables import read_table
+from impactlog.streaming.episodes import EPISODES, episode_lists
 
 
 def table_stream(spark: SparkSession, landing_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -86,9 +89,9 @@ def _events(spark, data_dir, fields, max_files_per_trigger):
     return parse_events(event_line_stream(table_stream(spark, data_dir, "log_lines", max_files_per_trigger)), fields)
 
 
-def _valid_once(spark, data_dir, max_files_per_trigger):
+def _valid_once(spark, data_dir, max_files_per_trigger, fields=("p1", "p2", "time")):
     """Valid events of all deliveries as a stream, the loader's repeats dropped."""
-    events = _events(spark, data_dir, ["p1", "p2", "time"], max_files_per_trigger)
+    events = _events(spark, data_dir, list(fields), max_files_per_trigger)
     return events.dropDuplicates(["file_id", "line_no"]).where(is_valid_event())
 
 
@@ -139,6 +142,22 @@ def streaming_first_seen(spark: SparkSession, data_dir: str, out: str | None = N
     return seen.groupBy("particle").agg(F.min("first_time").alias("first_time"), F.sum("n_hits").alias("n_hits"))
 
 
+def streaming_contact_episodes(spark: SparkSession, data_dir: str, quiet: float = 1.0, out: str | None = None,
+                               checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """(p1, p2, episode_index, start_time, end_time, n_events, n_overlapping) kept current as lines stream in.
+
+    Episodes are kept per delivery and pair, and joined across the current deliveries when read.
+    """
+    out, checkpoint = _folders(spark, "stream-episodes", out, checkpoint)
+    fields = ["p1", "p2", "time", *[f"p{n}{c}" for n in (1, 2) for c in "xyzr"]]
+    ev = _valid_once(spark, data_dir, max_files_per_trigger, fields)
+    flagged = ev.select("file_id", "p1", "p2", "time", F.coalesce(is_overlap(), F.lit(False)).cast("int").alias("overlapping"))
+    keys = ["file_id", "p1", "p2"]
+    found = _current(run_update(episode_lists(flagged, keys, quiet), keys, out, checkpoint), data_dir)
+    each = found.select(F.col("file_id").alias("source"), "p1", "p2", F.inline(F.from_json("episodes", EPISODES)))
+    return join_episodes(each, quiet)
+
+
 def streaming_quarantine(spark: SparkSession, data_dir: str, out: str | None = None,
                          checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """(path, line_no, line, reason) of unusable event lines, appended as they stream in."""
