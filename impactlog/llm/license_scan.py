@@ -61,13 +61,20 @@ def known_notices(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def _embedded(texts: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
-    """Notices within ``texts`` (doc_id, row, text): (doc_id, row, text_id, passage, license, score)."""
+def _embedded(texts: DataFrame, known: DataFrame, threshold: float, longest: int) -> DataFrame:
+    """Notices within ``texts`` (doc_id, row, text): (doc_id, row, text_id, passage, license, score).
+
+    Hits and windows are gathered by stretches of a text as long as a notice, each also in the
+    stretches next to it where it can matter, so that no list grows with the text.  ``longest``
+    is the size of the longest notice.
+    """
     words = texts.select("doc_id", "row", "row.text_id", F.explode(F.array(_words(F.col("text")))).alias("words")).where(F.size("words") > 1)
     hits = (
         words.select("text_id", F.posexplode(_bigrams(F.col("words"))).alias("pos", "gram"))
         .join(F.broadcast(known), "gram")
-        .groupBy("text_id", "license", "notice_id", "notice_size")
+        .withColumn("home", F.floor(F.col("pos") / F.col("notice_size")))
+        .withColumn("stretch", F.explode(F.array(F.col("home"), F.col("home") - 1)))
+        .groupBy("text_id", "license", "notice_id", "notice_size", "stretch")
         .agg(F.array_sort(F.collect_set(F.struct("pos", "gram", "notice_count"))).alias("hits"))
         .where(F.size("hits") >= F.col("notice_size") * threshold / (2 - threshold))
     )
@@ -81,16 +88,20 @@ def _embedded(texts: DataFrame, known: DataFrame, threshold: float) -> DataFrame
     size = F.col("last") - F.col("hit.pos") + 1
     windows = (
         hits.select("*", F.explode("hits").alias("hit"))
+        .where(F.floor(F.col("hit.pos") / F.col("notice_size")) == F.col("stretch"))
         .select("text_id", "license", "notice_size", "hit", F.explode(F.array(F.filter("hits", inside))).alias("near"))
         .where(F.size("near") >= F.col("notice_size") * threshold / (2 - threshold))
         .withColumn("last", F.element_at("near", -1).pos)
         .withColumn("score", 2 * shared(F.col("near")) / (size + F.col("notice_size")))
         .where(F.col("score") >= threshold)
-        .groupBy("text_id")
+        .withColumn("home", F.floor(F.col("hit.pos") / longest))
+        .withColumn("stretch", F.explode(F.array(F.col("home") - 1, F.col("home"), F.col("home") + 1)))
+        .groupBy("text_id", "stretch")
         .agg(F.collect_set(F.struct((-F.col("score")).alias("rank"), F.col("hit.pos").alias("first"), "last", "license")).alias("all"))
     )
     better = lambda a: F.exists("all", lambda b: (b < a) & (b["first"] <= a["last"]) & (a["first"] <= b["last"]))
-    best = windows.select("text_id", F.explode(F.filter("all", lambda a: ~better(a))).alias("w"))
+    own = lambda a: F.floor(a["first"] / longest) == F.col("stretch")
+    best = windows.select("text_id", F.explode(F.filter("all", lambda a: own(a) & ~better(a))).alias("w"))
     passage = F.array_join(F.slice("words", F.col("w.first") + 1, F.col("w.last") - F.col("w.first") + 2), " ")
     return words.join(best, "text_id").select("doc_id", "row", "text_id", passage.alias("passage"), "w.license", (-F.col("w.rank")).alias("score")).distinct()
 
@@ -112,9 +123,9 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, threshold: float = 0.8) -
         .groupBy("license", "notice_id", "notice_size", "gram")
         .agg(F.count("*").alias("notice_count"))
     )
-    bounds = known.agg(F.min("notice_size") * least, F.max("notice_size") * most).first()
+    bounds = known.agg(F.min("notice_size") * least, F.max("notice_size") * most, F.max("notice_size")).first()
     if bounds[0] is None:
-        bounds = (1.0, 0.0)
+        bounds = (1.0, 0.0, 1)
     passages = F.array_distinct(F.concat(F.split("text", r"\n"), F.split("text", r"\n[ \t\r]*\n\s*"), F.array("text")))
     # Each explode of a one-element array makes its value a column, so that it is worked out once.
     row = F.struct(F.monotonically_increasing_id().alias("number"), F.xxhash64("text").alias("text_id"))
@@ -143,7 +154,7 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, threshold: float = 0.8) -
     best = F.min_by(F.struct("license", "score"), F.struct(-F.col("score"), F.col("license")))
     whole = found.groupBy("doc_id", "row", "passage").agg(best.alias("best"))
     covered = whole.select(F.col("row.text_id").alias("text_id"), F.array_join(_words(F.col("passage")), " ").alias("whole")).distinct()
-    embedded = _embedded(texts, known, threshold)
+    embedded = _embedded(texts, known, threshold, bounds[2])
     same = F.contains("whole", "passage") | F.contains("passage", "whole")
     embedded = embedded.join(covered, (embedded.text_id == covered.text_id) & same, "left_anti")
     return whole.select("doc_id", "passage", "best.license", "best.score").unionByName(embedded.drop("row", "text_id"))

@@ -217,6 +217,17 @@ def test_license_notices_inside_longer_lines(spark):
     ]
 
 
+def test_license_notices_in_one_very_long_line(spark):
+    # Made up: a text of a megabyte without line breaks, full of scraps of notices and with some whole ones.
+    scraps = [f"word{i} under the license of word{i + 1}" for i in range(25_000)]
+    for at in (0, 9_000, 24_999):
+        scraps[at] += " licensed under the MIT License"
+    table = spark.createDataFrame([(1, " ".join(scraps))], "doc_id long, text string")
+    found = license_scan.scan_licenses(table, license_scan.known_notices(spark)).collect()
+    assert "licensed under the mit license" in {r.passage for r in found if r.license == "MIT"}
+    assert all(len(r.passage) < 200 for r in found)
+
+
 def test_benchmark_items_with_changed_slots(spark):
     # Questions made up for this test.
     item = "A farmer sells 12 apples to Anna and 12 pears to Boris, then walks 7 km home to count what is left in the barn."
