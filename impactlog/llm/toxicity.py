@@ -91,20 +91,19 @@ def fit_positive_unlabelled(
     positive: np.ndarray,
     prior: float,
     min_texts: int = 5,
-    max_words: int = 2_000,
     min_lift: float = 3.0,
-    min_errors: float = 8.0,
-    min_weight: float = 0.7,
+    min_errors: float = 5.0,
+    min_weight: float = 0.3,
     epochs: int = 600,
     rate: float = 0.05,
     decay: float = 1e-4,
 ) -> ToxicityModel:
     """Train on (row, word) presence pairs; ``positive`` marks the confirmed rows, the others are unlabelled.
 
-    The ``max_words`` words whose share differs most between positive and other rows,
-    measured in standard errors, get a weight if that is over ``min_errors``.  Each must occur in ``min_texts`` rows and be
-    ``min_lift`` times as common in one kind as in the other, so that the many faint
-    differences between ordinary words cannot add up in a long text.
+    Words whose share differs by more than ``min_errors`` standard errors between positive and
+    other rows get a weight.  Each must occur in ``min_texts`` rows and be ``min_lift`` times as
+    common in one kind as in the other, so that the many faint differences between ordinary
+    words cannot add up in a long text.
     """
     size = 1 << HASH_BITS
     n_pos, n_un = int(positive.sum()), int((~positive).sum())
@@ -120,8 +119,7 @@ def fit_positive_unlabelled(
     strength = np.where(in_pos + in_un >= min_texts, np.abs(in_pos / n_pos - in_un / n_un) / error, 0)
     pos_share, un_share = (in_pos + 0.1) / n_pos, (in_un + 0.1) / n_un
     strength[np.maximum(pos_share / un_share, un_share / pos_share) < min_lift] = 0
-    chosen = np.argsort(-strength, kind="stable")[:max_words]
-    chosen = chosen[strength[chosen] > min_errors]
+    chosen = np.flatnonzero(strength > min_errors)
     # Words left with faint weights are dropped before the second fit: many of them in a long text would add up.
     for faint in (min_weight, 0.0):
         slot = np.full(size, -1)

@@ -164,6 +164,18 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert np.mean([r.lang_pred == truth[r.doc_id] for r in found]) > 0.97
 
 
+def test_languages_that_share_a_script(spark):
+    # Made-up languages of thousands of Chinese characters each; half of them occur in both.
+    rng = random.Random(11)
+    letters = {"x": range(0x4E00, 0x5E00), "y": range(0x5600, 0x6600), "z": range(0x20000, 0x20800)}
+    text = lambda lang, n: "".join(chr(rng.choice(letters[lang])) + " " * rng.randint(0, 1) for _ in range(n))
+    train = spark.createDataFrame([(text(lang, 20_000), lang) for lang in letters], "text string, lang string")
+    texts = [(f"{lang}{i}", text(lang, 60)) for lang in letters for i in range(5)]
+    models = language_id.fit_languages(train)
+    found = language_id.identify_languages(spark.createDataFrame(texts, "doc_id string, text string"), models)
+    assert {r.doc_id: r.language for r in found.collect()} == {i: i[0] for i, _ in texts}
+
+
 def test_language_of_odd_texts(spark):
     train = spark.createDataFrame([("the cat and the dog", "en"), ("der hund und die katze", "de"), (None, "fr")], "text string, lang string")
     models = language_id.fit_languages(train)
