@@ -157,6 +157,24 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert found[900] == [(901, -5)]
 
 
+def test_nearest_vectors_meet_in_parts_of_bounded_size(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    vectors = rng.integers(-99, 99, (3000, 20)).astype(float)
+    # Larger than single precision holds, and more equal vectors than are asked for.
+    vectors[2000:] *= 1e6
+    vectors[500:900] = vectors[50]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>").repartition(12)
+    monkeypatch.setattr(vector_search, "PART_COMPONENTS", 10_000)
+    queries = table.where("id % 50 = 0")
+    found = collections.defaultdict(list)
+    for r in vector_search.nearest_vectors(queries, table, 3).orderBy("query_id", "rank").collect():
+        found[r.query_id].append((r.id, r.score))
+    for q in range(0, 3000, 50):
+        scores = vectors @ vectors[q]
+        best = [i for i in np.lexsort((np.arange(3000), -scores)) if i != q][:3]
+        assert found[q] == [(i, scores[i]) for i in best]
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").collect()}
