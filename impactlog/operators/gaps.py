@@ -139,30 +139,18 @@ def contact_episodes(
     )
 
 
-def join_episodes(episodes: DataFrame, quiet: float = 1.0, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """Episodes of each pair from those found in parts of its events.
+def join_episodes(parts: DataFrame, quiet: float = 1.0, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Episodes of each pair from ``parts`` (p1, p2, start_time, end_time, n_events, n_overlapping) of them.
 
-    ``episodes`` (source, p1, p2, start_time, end_time, n_events, n_overlapping) of different sources
-    may overlap or lie within ``quiet`` of each other; these become one.
+    Parts of one pair must not overlap; those that lie within ``quiet`` of each other become one episode.
     """
-    side = lambda time, step, *counts: F.struct(
-        F.col(time).alias("time"), F.lit(step).alias("step"), *[c.alias(n) for c, n in zip(counts, ["n_events", "n_overlapping"])]
-    )
-    none = F.lit(0).cast("long")
-    edges = F.array(
-        side("start_time", 1, F.col("n_events"), F.col("n_overlapping")), side("end_time", -1, none, none)
+    starts = F.col("prev_end_time").isNull() | (F.col("start_time") - F.col("prev_end_time") > quiet)
+    numbered = ordered_neighbours(
+        parts, PAIR, ["start_time"], carry=["end_time"], running=starts.cast("int"), rows_per_task=rows_per_task
     )
-    # At one time starts come before ends, so that episodes that touch are open together.
-    marks = episodes.select(*PAIR, "source", F.inline(edges)).withColumn("closing", F.col("step") < 0)
-    order = ["time", "closing", "source"]
-    opened = ordered_neighbours(marks, PAIR, order, carry=["time"], running=F.col("step"), rows_per_task=rows_per_task)
-    alone = (F.col("step") > 0) & (F.col("running_sum") == 1)
-    starts = alone & (F.col("prev_time").isNull() | (F.col("time") - F.col("prev_time") > quiet))
-    marked = opened.select(*PAIR, *order, "n_events", "n_overlapping", starts.cast("int").alias("starts"))
-    numbered = ordered_neighbours(marked, PAIR, order, running=F.col("starts"), rows_per_task=rows_per_task)
     return numbered.groupBy(*PAIR, (F.col("running_sum") - 1).alias("episode_index")).agg(
-        F.min("time").alias("start_time"),
-        F.max("time").alias("end_time"),
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
         F.sum("n_events").alias("n_events"),
         F.sum("n_overlapping").alias("n_overlapping"),
     )

@@ -1,54 +1,31 @@
-"""Contact episodes as streaming state: a short list of episodes per pair, to which any later event can be added."""
+"""Contact episodes as streaming state: a pair's events by short stretches of time, to which any later event can be added."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-#: Type of an episode list, which state and output hold as JSON.
-EPISODES = "array<struct<start_time: double, end_time: double, n_events: bigint, n_overlapping: bigint>>"
-_FIELDS = ["start_time", "end_time", "n_events", "n_overlapping"]
+def stretch(time: Column, quiet: float) -> Column:
+    """Start of the stretch of time that holds ``time``; events in one stretch always belong to one episode."""
+    if quiet <= 0:
+        return time
+    # Half as long as allowed, so that no pause in a stretch exceeds ``quiet`` whatever is rounded.
+    width = F.lit(quiet / 2)
+    step = time / width
+    # Further out, doubles are too coarse for stretches: every time is its own.
+    return F.when(F.abs(step) < 2.0**50, F.floor(step).cast("double") * width).otherwise(time)
 
 
-def join_close(lists: list[np.ndarray], quiet: float) -> list[np.ndarray]:
-    """Joins episodes (starts, ends, events, overlapping) that overlap or lie within ``quiet`` of each other."""
-    order = np.argsort(lists[0], kind="stable")
-    starts, ends, events, overlapping = (x[order] for x in lists)
-    latest = np.maximum.accumulate(ends)
-    first = np.flatnonzero(np.append(True, starts[1:] - latest[:-1] > quiet))
-    return [starts[first], np.maximum.reduceat(ends, first), np.add.reduceat(events, first), np.add.reduceat(overlapping, first)]
+def episode_parts(events: DataFrame, keys: list[str], quiet: float) -> DataFrame:
+    """(keys, stretch, start_time, end_time, n_events, n_overlapping): what happened so far in each stretch of time.
 
-
-def _extend(keys: list[str], quiet: float) -> Callable:
-    def extend(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = None
-        if state.exists:
-            known = json.loads(state.get[0])
-            held = [np.array([e[f] for e in known]) for f in _FIELDS]
-        for chunk in chunks:
-            time = chunk["time"].to_numpy(float)
-            new = [time, time, np.ones(len(time), np.int64), chunk["overlapping"].to_numpy(np.int64)]
-            held = join_close(new if held is None else [np.concatenate(x) for x in zip(held, new)], quiet)
-        episodes = json.dumps([dict(zip(_FIELDS, e)) for e in zip(*[x.tolist() for x in held])])
-        state.update((episodes,))
-        yield pd.DataFrame([[*key, episodes]], columns=[*keys, "episodes"])
-
-    return extend
-
-
-def episode_lists(events: DataFrame, keys: list[str], quiet: float) -> DataFrame:
-    """(keys, episodes): all episodes so far of every key that a micro-batch of ``events`` touches, as JSON.
-
-    ``events`` (keys, time, overlapping) has 1 for overlapping spheres and 0 for others.
-    Events may come in any order: a late one extends an episode, joins two or adds one.  The state of a
-    key grows with the time it spans, not with its events.
+    ``events`` (keys, time, overlapping) has 1 for overlapping spheres and 0 for others, in any order.
+    The state of a key grows with the time it is active, not with its events.
     """
-    kinds = ", ".join(f"{k} {events.schema[k].dataType.simpleString()}" for k in keys)
-    return events.groupBy(*keys).applyInPandasWithState(
-        _extend(keys, quiet), f"{kinds}, episodes string", "episodes string", "update", GroupStateTimeout.NoTimeout
+    return events.groupBy(*keys, stretch(F.col("time"), quiet).alias("stretch")).agg(
+        F.min("time").alias("start_time"),
+        F.max("time").alias("end_time"),
+        F.count("*").alias("n_events"),
+        F.sum("overlapping").alias("n_overlapping"),
     )

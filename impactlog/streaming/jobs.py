@@ -29,7 +29,7 @@ from impactlog.session import fresh_folder
 from impactlog.sources.deliveries import current_file_ids
 from impactlog.sources.parts import add_part, read_parts
 from impactlog.sources.tables import read_table
-from impactlog.streaming.episodes import EPISODES, episode_lists
+from impactlog.streaming.episodes import episode_parts
 
 
 def table_stream(spark: SparkSession, landing_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -146,16 +146,24 @@ def streaming_contact_episodes(spark: SparkSession, data_dir: str, quiet: float
                                checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """(p1, p2, episode_index, start_time, end_time, n_events, n_overlapping) kept current as lines stream in.
 
-    Episodes are kept per delivery and pair, and joined across the current deliveries when read.
+    Events are summed up per delivery, pair and short stretch of time.  When read, the stretches of the
+    current deliveries are added up and joined to episodes.
     """
     out, checkpoint = _folders(spark, "stream-episodes", out, checkpoint)
     fields = ["p1", "p2", "time", *[f"p{n}{c}" for n in (1, 2) for c in "xyzr"]]
-    ev = _valid_once(spark, data_dir, max_files_per_trigger, fields)
-    flagged = ev.select("file_id", "p1", "p2", "time", F.coalesce(is_overlap(), F.lit(False)).cast("int").alias("overlapping"))
+    events = _events(spark, data_dir, fields, max_files_per_trigger).where(is_valid_event())
+    # Only what is needed is kept for the search for repeats.
+    overlapping = F.coalesce(is_overlap(), F.lit(False)).cast("int").alias("overlapping")
+    once = events.select("file_id", "line_no", "p1", "p2", "time", overlapping).dropDuplicates(["file_id", "line_no"])
     keys = ["file_id", "p1", "p2"]
-    found = _current(run_update(episode_lists(flagged, keys, quiet), keys, out, checkpoint), data_dir)
-    each = found.select(F.col("file_id").alias("source"), "p1", "p2", F.inline(F.from_json("episodes", EPISODES)))
-    return join_episodes(each, quiet)
+    found = _current(run_update(episode_parts(once, keys, quiet), [*keys, "stretch"], out, checkpoint), data_dir)
+    parts = found.groupBy("p1", "p2", "stretch").agg(
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("n_events").alias("n_events"),
+        F.sum("n_overlapping").alias("n_overlapping"),
+    )
+    return join_episodes(parts.drop("stretch"), quiet)
 
 
 def streaming_quarantine(spark: SparkSession, data_dir: str, out: str | None = None,

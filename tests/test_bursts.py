@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from impactlog.operators import places
 from impactlog.plans import jobs
 from impactlog.streaming import jobs as streaming
+from impactlog.streaming.episodes import episode_parts
 
 PLACED = "path string, line_no long, " + ", ".join(f"{c} double" for c in places.PLACE_FIELDS)
 
@@ -65,3 +66,17 @@ def test_streamed_episodes_follow_late_lines(spark, tmp_path):
     want = jobs.contact_episodes(spark, str(tmp_path / "whole"))
     assert sorted(late.select(want.columns).collect()) == sorted(want.collect())
     assert early and len(early) != want.count()
+
+
+def test_streamed_episodes_need_no_python_per_pair(spark):
+    quiet, far = 0.3, 3e15
+    times = [0.0, 0.1, 0.15, 0.3, 0.6, 0.90000001, -0.1, -0.15, far, far + 0.5, far + 1]
+    events = spark.createDataFrame([(1, t, 1) for t in times], "pair int, time double, overlapping int")
+    parts = episode_parts(events, ["pair"], quiet)
+    assert "Python" not in parts._jdf.queryExecution().toString() and "Pandas" not in parts._jdf.queryExecution().toString()
+    found = parts.collect()
+    assert sum(r.n_events for r in found) == sum(r.n_overlapping for r in found) == len(times)
+    # No pause within a part is too long for one episode, and parts do not overlap.
+    assert all(r.end_time - r.start_time <= quiet for r in found)
+    ordered = sorted(found, key=lambda r: r.start_time)
+    assert all(x.end_time < y.start_time for x, y in zip(ordered, ordered[1:]))
