@@ -7,6 +7,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from impactlog.operators import graph
 from impactlog.plans import jobs
@@ -78,3 +79,34 @@ def test_distinct_particles_of_every_range(spark, data_root):
     for r in found:
         exact = len(set().union(*steps[r.from_step : r.to_step + 1]))
         assert abs(r.n_particles - exact) <= 0.02 * exact
+
+
+def plain_clusters(links: list[tuple]) -> dict:
+    """(step, node): smallest node that it is linked to in that step."""
+    least = {(s, x): x for s, a, b in links for x in (a, b)}
+    while True:
+        lower = dict(least)
+        for s, a, b in links:
+            lower[s, a] = lower[s, b] = min(lower[s, a], lower[s, b])
+        if lower == least:
+            return least
+        least = lower
+
+
+@pytest.mark.parametrize("per_task", [10, 1 << 21])
+def test_clusters_of_small_steps_need_no_rounds(spark, monkeypatch, per_task):
+    rng = random.Random(8)
+    links = [(s, float(rng.randrange(40)), float(rng.randrange(40))) for s in range(30) for _ in range(rng.choice([1, 5, 25]))]
+    rounds, stars = [], graph._stars
+    monkeypatch.setattr(graph, "_stars", lambda *x: rounds.append(1) or stars(*x))
+    monkeypatch.setattr(graph, "LINKS_PER_TASK", per_task)
+    # Many small batches, so that steps are spread over several tasks where few links fit one.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        edges = spark.createDataFrame(links, "step long, a double, b double")
+        nodes = edges.select("step", F.explode(F.array("a", "b")).alias("node"))
+        found = {(r.step, r.node): r.component for r in graph.connected_components(edges, nodes, ["step"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == plain_clusters(links)
+    assert len(rounds) == (per_task == 10)
