@@ -7,8 +7,9 @@ over the log per hop.  Here the contacts are cut into slices of time instead:
 * Within a slice one task goes through the contacts in order, however many hops that takes,
   starting from what is known to have reached its particles before.
 * What a slice finds is handed to the slices in which those particles meet others, and only
-  these run again.  After each pass at least one more slice is final, so the number of passes is
-  at most that of slices and mostly a handful, since news crosses many slices at once.
+  these run again.  The earliest waiting slices go first, a limited number per pass: later ones
+  would have to run again for most of what these find.  After each pass at least one more slice is
+  final, so the number of passes is at most that of slices, and smaller where news crosses many at once.
 
 The slices, what has been reached and the news of a pass are written to the shared folder.
 """
@@ -19,7 +20,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from impactlog.sources.written import materialise, small_side
@@ -27,6 +28,9 @@ from impactlog.sources.written import materialise, small_side
 #: Contacts that one task goes through in order.
 CONTACTS_PER_SLICE = 1 << 20
 
+#: Slices that run side by side.
+SLICES_PER_PASS = 16
+
 _REACHED = "particle double, reached_at double"
 
 
@@ -91,13 +95,21 @@ def disturbance_spread(valid: DataFrame, source: float = 2.0, contacts_per_slice
     seen = contacts.select("slice", "time", F.explode(F.array("a", "b")).alias("particle"))
     seen = materialise(seen.groupBy("particle", "slice").agg(F.max("time").alias("last")), "slice-particles")
 
-    news = reached = spark.createDataFrame([(float(source), float(start))], _REACHED)
-    while True:
-        in_time = F.col("reached_at") <= F.col("last")
-        touched = small_side(seen.join(small_side(news), "particle").where(in_time).select("slice").distinct())
-        known = seen.join(touched, "slice").join(reached, "particle").where(in_time).select("slice", "particle", "reached_at")
+    reached = spark.createDataFrame([(float(source), float(start))], _REACHED)
+    in_time = F.col("reached_at") <= F.col("last")
+
+    def touched(news: DataFrame, among: Column) -> set[int]:
+        """Numbers of the slices in which particles with news meet others later."""
+        return {r.slice for r in seen.where(among).join(small_side(news), "particle").where(in_time).select("slice").distinct().collect()}
+
+    waiting = touched(reached, F.lit(True))
+    while waiting:
+        now = sorted(waiting)[:SLICES_PER_PASS]
+        waiting -= set(now)
+        runs = F.col("slice").isin(now)
+        known = seen.where(runs).join(reached, "particle").where(in_time).select("slice", "particle", "reached_at")
         found = (
-            contacts.join(touched, "slice")
+            contacts.where(runs)
             .groupBy("slice")
             .cogroup(known.groupBy("slice"))
             .applyInArrow(_go_through, _REACHED)
@@ -108,6 +120,9 @@ def disturbance_spread(valid: DataFrame, source: float = 2.0, contacts_per_slice
         news = found.join(earlier, "particle", "left").where("known_at IS NULL OR reached_at < known_at")
         news = materialise(news.select("particle", "reached_at"), "newly-reached")
         if news.isEmpty():
-            return reached
+            continue
+        # News is never older than the slice it comes from, and slices that wait run anyway.
+        waiting |= touched(news, (F.col("slice") >= now[0]) & ~F.col("slice").isin(sorted(waiting)))
         both = reached.unionByName(news).groupBy("particle").agg(F.min("reached_at").alias("reached_at"))
         reached = materialise(both, "reached")
+    return reached

@@ -437,7 +437,8 @@ def near_contacts(spark: SparkSession, data_dir: str, within: float = 1.0, reach
 
 
 def disturbance_spread(spark: SparkSession, data_dir: str, source: float = 2.0) -> DataFrame:
-    return _spread(valid(tables(spark, data_dir)), source)
+    # Repeated contacts are dropped there, so repeated rows need not be dropped first.
+    return _spread(valid_events(events(tables(spark, data_dir), ["p1", "p2", "time"], once=False)), source)
 
 
 # --- approximate ----------------------------------------------------------------------

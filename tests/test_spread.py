@@ -57,6 +57,24 @@ def test_long_chain_needs_few_passes(spark, monkeypatch):
     assert passes.count("newly-reached") <= 5
 
 
+def test_slices_run_a_few_times_each(spark, monkeypatch):
+    rng = random.Random(6)
+    # The source meets others all the time, so that every slice has news from the start.
+    events = [(2.0 if n % 10 == 0 else float(rng.randrange(600)), float(rng.randrange(600)), float(n)) for n in range(1200)]
+    runs = spark.sparkContext.accumulator(0)
+    go_through = spread._go_through
+
+    def counted(contacts, known):
+        runs.add(1)
+        return go_through(contacts, known)
+
+    monkeypatch.setattr(spread, "_go_through", counted)
+    monkeypatch.setattr(spread, "SLICES_PER_PASS", 2, raising=False)
+    table = spark.createDataFrame(events, EVENTS)
+    assert found(spread.disturbance_spread(table, 2.0, 60).collect()) == plain_spread(events, 2.0)
+    assert runs.value <= 2 * 21
+
+
 def test_source_without_events_reaches_nothing(spark):
     table = spark.createDataFrame([(1.0, 3.0, 0.0)], EVENTS)
     assert spread.disturbance_spread(table, 2.0).count() == 0
