@@ -11,7 +11,7 @@ from impactlog.plans import incremental, jobs, pipelines
 from impactlog.streaming import jobs as streaming
 from impactlog.plans.reference_sql import BY_NAME
 
-from conftest import same_rows
+from row_bags import same_rows
 
 JOBS = {
     **{n: getattr(jobs, n) for n in BY_NAME if hasattr(jobs, n)},

@@ -17,7 +17,7 @@ from impactlog.operators.sequence import ordered_neighbours, ordered_pieces
 from impactlog.plans import jobs
 from impactlog.plans.reference_sql import BY_NAME
 
-from conftest import same_rows
+from row_bags import same_rows
 from test_against_sql import _duck, _spark_rows
 
 SPLIT = [
