@@ -1,11 +1,11 @@
 """Reading collision logs straight from text files, with exact line numbers.
 
 Spark's text source gives no line numbers.  Every file block (one input split)
-is read by one task in file order, so ``monotonically_increasing_id`` taken at
-the scan orders the rows of a block; a row's line number is its rank inside
-its block plus the line count of the file's earlier blocks.  The per-block
-counts form a small table (one row per split, about total size / split size),
-so the prefix sums over it are cheap; Spark chooses how to join it to the lines.
+is read by one task in file order and without a gap, so ``monotonically_increasing_id``
+taken at the scan numbers the rows of a block; a row's line number is its distance from
+the block's first row plus the line count of the file's earlier blocks.  The blocks form a
+small table (one row per split, about total size / split size), so the prefix sums over
+it are cheap, and the lines themselves need not be brought together.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from impactlog.sources.written import small_side
+
 
 def read_text_logs(spark: SparkSession, path: str) -> DataFrame:
     """(path, file_id, line_no, line) of every line of the text logs under ``path``.
@@ -28,15 +30,13 @@ def read_text_logs(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_mono"),
         F.col("value").alias("line"),
     )
-    in_block = raw.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("path", "_block").orderBy("_mono"))
-    )
-    blocks = raw.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    blocks = raw.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("path", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return in_block.join(offsets, ["path", "_block"]).select(
+    offset = F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1
+    offsets = small_side(blocks.select("path", "_block", offset.alias("_off")))
+    return raw.join(offsets, ["path", "_block"]).select(
         "path",
         F.xxhash64("path").alias("file_id"),
-        (F.col("_off") + F.col("_rank")).cast("long").alias("line_no"),
+        (F.col("_off") + F.col("_mono")).cast("long").alias("line_no"),
         "line",
     )

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from impactlog.plans import jobs, pipelines
 from impactlog.sources.tables import LogTables
+from impactlog.sources.text_logs import read_text_logs
 
 
 def test_text_logs_number_lines_exactly(spark, tmp_path):
@@ -26,6 +27,17 @@ def test_text_logs_number_lines_exactly(spark, tmp_path):
     assert sorted(r.line_no for r in rows if r.time <= 3000) == list(range(2, 3002))
 
 
+def test_numbering_leaves_lines_where_they_are_read(spark, tmp_path):
+    (tmp_path / "a.log").write_text("h\ne 1 2 1\n\ne 1 2 3")
+    (tmp_path / "b.log").write_text("h\n")
+    lines = read_text_logs(spark, str(tmp_path))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    # Only the few rows that describe blocks are sorted and numbered.
+    assert "row_number" not in plan
+    found = sorted((r.path[-5:], r.line_no, r.line) for r in lines.collect())
+    assert found == [("a.log", 1, "h"), ("a.log", 2, "e 1 2 1"), ("a.log", 3, ""), ("a.log", 4, "e 1 2 3"), ("b.log", 1, "h")]
+
+
 def test_report_gaps_and_csv_from_text_logs(spark, tmp_path):
     d = tmp_path / "logs"
     d.mkdir()
