@@ -62,6 +62,25 @@ def test_made_up_networks(spark):
     assert graph.collision_triangles(spark.createDataFrame([(1.0, 1.0, 0.0)], "p1 double, p2 double, time double")).count() == 0
 
 
+def test_cores_follow_only_links_of_lowered_particles(spark, monkeypatch):
+    # Made-up network: twenty particles that all met each other, and a short chain that needs several rounds.
+    met = [*combinations(range(20), 2), *((n, n + 1) for n in range(100, 110))]
+    told, write = [], graph.materialise
+
+    def noted(table, name):
+        written = write(table, name)
+        if name == "news":
+            told.append(written.count())
+        return written
+
+    monkeypatch.setattr(graph, "materialise", noted)
+    events = spark.createDataFrame([(float(a), float(b), 0.0) for a, b in met], "p1 double, p2 double, time double")
+    found = {r.particle: r.core for r in graph.collision_cores(events).collect()}
+    assert found == {float(n): 19 if n < 20 else 1 for pair in met for n in pair}
+    # All particles hear of their partners once, later only those next to a lowered one.
+    assert told[0] == 31 and len(told) > 3 and max(told[1:]) <= 4
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_landed_logs(spark, data_root, dataset):
     check(valid(LogTables.load(spark, str(data_root / dataset))))
