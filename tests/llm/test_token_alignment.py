@@ -87,3 +87,22 @@ def test_odd_texts(spark, tokenizers):
         assert list(r.links) == [a[-1] << 32 | b[-1] for a, b in groups]
     assert aligned.count() == len(rows)
     assert token_alignment.align_tokens(docs.limit(0), token_alignment.read_tokenizers()).count() == 0
+
+
+def test_repeated_words_are_encoded_once(tokenizers, monkeypatch):
+    aligner = token_alignment.Aligner(token_alignment.read_tokenizers())
+    encoded = []
+
+    class Recorder:
+        def encode_batch(self, texts, **options):
+            encoded.extend(texts)
+            return tokenizers[0].encode_batch(texts, **options)
+
+    monkeypatch.setattr(aligner, "a", Recorder())
+    monkeypatch.setattr(token_alignment, "REMEMBERED_CHARACTERS", 30)
+    # Texts made up for the test; the second batch comes after the words of the first were forgotten.
+    for texts in (["the same words " * 500, "words of the same"], ["a remarkably long sentence, the last one"], ["the same"]):
+        for text, found in zip(texts, aligner.align(texts)):
+            groups = plain_groups(text, *tokenizers)
+            assert found[3] == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
+    assert sum(map(len, encoded)) < 200
