@@ -38,6 +38,23 @@ def test_near_contacts(spark, per_task):
     assert {r.path for r in got} == {"a"}
 
 
+def test_near_contacts_compares_two_events_once(spark, monkeypatch):
+    rng = random.Random(7)
+    place = lambda: [rng.uniform(-50, 50) for _ in "xyz"] * 2
+    rows = [("a", n, 1.0, 2.0, rng.uniform(0, 50), *place()) for n in range(2000)]
+    copies, visits = [], places._visits
+
+    def counted(*args):
+        found = visits(*args)
+        copies.append(found.count())
+        return found
+
+    monkeypatch.setattr(places, "_visits", counted)
+    places.near_contacts(spark.createDataFrame(rows, PLACED))
+    # Surroundings touch 1.8 cells on average in each of four directions, 10.5 in all; half of the others are left out.
+    assert len(rows) < copies[0] < 6.5 * len(rows)
+
+
 def test_near_contacts_of_no_events(spark):
     assert places.near_contacts(spark.createDataFrame([], PLACED)).count() == 0
 
